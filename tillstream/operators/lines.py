@@ -191,3 +191,38 @@ def daily_revenue_from_lines(lines: DataFrame) -> DataFrame:
     return inv.groupBy(F.to_date(parse_time(F.col("h.InvoiceDate"))).alias("day")).agg(
         F.count(F.lit(1)).alias("invoices"), F.sum("total").cast("double").alias("revenue")
     )
+
+
+def invoice_problems(invoices: DataFrame) -> DataFrame:
+    """Prepared invoices with the reasons they would fail the document check.
+
+    Text fields must be present (the export leaves missing text null), as must
+    every item's stock code and description. ``errors`` is empty for invoices
+    that can be stored.
+    """
+    header = [
+        F.when(F.col(c).isNull(), F.lit(f"{c}: null")) for c in ("InvoiceNo", "CustomerID", "InvoiceDate", "Country", "InvoiceTotal")
+    ]
+
+    def item_errors(x, i):
+        return F.array(
+            *[
+                F.when(x[f].isNull(), F.concat(F.lit("Items."), i.cast("string"), F.lit(f".{f}: null")))
+                for f in ("StockCode", "Description", "Quantity", "UnitPrice", "TotalPrice")
+            ]
+        )
+
+    errors = F.concat(F.array(*header), F.flatten(F.transform("Items", item_errors)))
+    return invoices.withColumn("errors", F.filter(errors, lambda e: e.isNotNull()))
+
+
+def store_rows(invoices: DataFrame) -> DataFrame:
+    """Prepared invoices as store rows: the date parsed as UTC, items counted."""
+    return invoices.select(
+        "InvoiceNo",
+        "CustomerID",
+        parse_time(F.col("InvoiceDate")).alias("InvoiceDate"),
+        "Country",
+        F.size("Items").cast("int").alias("ItemCount"),
+        "InvoiceTotal",
+    )

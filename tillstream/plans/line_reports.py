@@ -56,3 +56,117 @@ def product_sales_from_lines(spark, tables_dir):
 
 def daily_revenue_from_lines(spark, tables_dir):
     return ops.daily_revenue_from_lines(_lines(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, over the export registered as view ``retail_lines``).
+# A usable line has both keys, an integral customer and quantity, and a
+# finite decimal price, all after trimming white space.
+
+USABLE_LINES_CTE = r"""
+typed AS (
+  SELECT *,
+         regexp_replace(InvoiceNo, '^\s+|\s+$', '', 'g') AS n_txt,
+         regexp_replace(CustomerID, '^\s+|\s+$', '', 'g') AS c_txt,
+         regexp_replace(Quantity, '^\s+|\s+$', '', 'g') AS q_txt,
+         regexp_replace(UnitPrice, '^\s+|\s+$', '', 'g') AS p_txt
+  FROM retail_lines),
+parsed AS (
+  SELECT *,
+         coalesce(n_txt <> '' AND c_txt <> '', false) AS has_keys,
+         CASE WHEN regexp_full_match(c_txt, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(c_txt AS DOUBLE) END AS c_num,
+         CASE WHEN regexp_full_match(q_txt, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(q_txt AS DOUBLE) END AS q_num,
+         CASE WHEN regexp_full_match(p_txt, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+              THEN TRY_CAST(p_txt AS DECIMAL(18, 4)) END AS p_num
+  FROM typed),
+checked AS (
+  SELECT *,
+         has_keys AND c_num IS NOT NULL AND c_num = floor(c_num) AS good_keys,
+         q_num IS NOT NULL AND q_num = floor(q_num) AS good_quantity,
+         p_num IS NOT NULL AS good_price
+  FROM parsed),
+usable AS (
+  SELECT line_no, InvoiceNo, StockCode, Description, CAST(q_num AS BIGINT) AS Quantity, InvoiceDate,
+         p_num AS UnitPrice, CAST(c_num AS BIGINT) AS CustomerID, Country,
+         CAST(CAST(q_num AS BIGINT) * p_num AS DECIMAL(18, 4)) AS TotalPrice
+  FROM checked
+  WHERE good_keys AND good_quantity AND good_price)
+"""
+
+CLEAN_LINES_SQL = "WITH " + USABLE_LINES_CTE + "SELECT * FROM usable\n"
+
+LINE_REJECTS_SQL = "WITH " + USABLE_LINES_CTE + """
+SELECT line_no, InvoiceNo, Quantity, UnitPrice, NOT good_quantity AS bad_quantity, NOT good_price AS bad_price
+FROM checked
+WHERE good_keys AND NOT (good_quantity AND good_price)
+"""
+
+INVOICE_HEADERS_SQL = "WITH " + USABLE_LINES_CTE + """
+SELECT InvoiceNo, min(line_no) AS first_line_no, arg_min(CustomerID, line_no) AS CustomerID,
+       arg_min_null(InvoiceDate, line_no) AS InvoiceDate, arg_min_null(Country, line_no) AS Country
+FROM usable
+GROUP BY InvoiceNo
+"""
+
+PROFILE_LINES_SQL = "WITH " + USABLE_LINES_CTE + """
+SELECT count(*) AS raw_rows,
+       ['line_no', 'InvoiceNo', 'StockCode', 'Description', 'Quantity', 'InvoiceDate', 'UnitPrice',
+        'CustomerID', 'Country'] AS column_names,
+       count(DISTINCT InvoiceNo) FILTER (WHERE has_keys) AS kept_invoices
+FROM parsed
+"""
+
+PREVIEW_LINES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY line_no) AS INTEGER) AS position, line_no, InvoiceNo, StockCode,
+       Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country
+FROM retail_lines
+QUALIFY position <= 5
+"""
+
+TOP_COUNTRIES_FROM_LINES_SQL = "WITH " + USABLE_LINES_CTE + """,
+invoices AS (
+  SELECT InvoiceNo, arg_min_null(Country, line_no) AS Country, sum(TotalPrice) AS total
+  FROM usable GROUP BY InvoiceNo),
+countries AS (
+  SELECT coalesce(Country, 'Unknown') AS Country, sum(total) AS revenue FROM invoices GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, Country) AS INTEGER) AS rank,
+       Country, CAST(revenue AS DOUBLE) AS Revenue
+FROM countries
+QUALIFY rank <= 10
+"""
+
+PRODUCT_SALES_FROM_LINES_SQL = "WITH " + USABLE_LINES_CTE + """
+SELECT StockCode, sum(Quantity) AS units, CAST(sum(TotalPrice) AS DOUBLE) AS revenue,
+       count(*) AS lines, count(DISTINCT InvoiceNo) AS invoices
+FROM usable
+GROUP BY StockCode
+"""
+
+REPEATED_LINES_SQL = """
+SELECT min(line_no) AS first_line_no, count(*) AS copies, InvoiceNo, StockCode
+FROM retail_lines
+GROUP BY InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country
+HAVING count(*) > 1
+"""
+
+HEADER_CONFLICTS_SQL = "WITH " + USABLE_LINES_CTE + """,
+g AS (
+  SELECT InvoiceNo, count(*) AS lines,
+         count(DISTINCT CustomerID) AS customer_values,
+         count(DISTINCT InvoiceDate) + max(CASE WHEN InvoiceDate IS NULL THEN 1 ELSE 0 END) AS date_values,
+         count(DISTINCT Country) + max(CASE WHEN Country IS NULL THEN 1 ELSE 0 END) AS country_values
+  FROM usable GROUP BY InvoiceNo)
+SELECT * FROM g WHERE customer_values > 1 OR date_values > 1 OR country_values > 1
+"""
+
+DAILY_REVENUE_FROM_LINES_SQL = "WITH " + USABLE_LINES_CTE + """,
+invoices AS (
+  SELECT InvoiceNo, arg_min_null(InvoiceDate, line_no) AS date_text, sum(TotalPrice) AS total
+  FROM usable GROUP BY InvoiceNo)
+SELECT CAST(try_strptime(date_text, ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%d %H:%M:%S',
+                                      '%Y-%m-%d %H:%M:%S.%f', '%m/%d/%Y %H:%M']) AS DATE) AS day,
+       count(*) AS invoices, CAST(sum(total) AS DOUBLE) AS revenue
+FROM invoices
+GROUP BY 1
+"""

@@ -84,7 +84,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         return J.kind(F.col(f"_{name}"))
 
     header = [
-        F.when(k("InvoiceNo") != "STRING", F.lit("InvoiceNo missing or not a string")),
+        F.when(~F.coalesce(k("InvoiceNo") == "STRING", F.lit(False)), F.lit("InvoiceNo missing or not a string")),
         F.when(~J.strict_ok(k("CustomerID"), "integer"), F.lit("CustomerID not an integer")),
         F.when(~J.strict_ok(k("InvoiceTotal"), "number"), F.lit("InvoiceTotal not a number")),
         F.when(~J.strict_ok(k("Items"), "array"), F.lit("Items not an array")),

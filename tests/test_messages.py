@@ -58,14 +58,14 @@ def test_status_balances_and_first_arrival_wins(spark):
     assert status == {0: "stored", 1: "stored", 2: "duplicate", 3: "duplicate", 4: "rejected"}
     unique = {r.InvoiceNo: (r.offset, r.InvoiceTotal, r.resends) for r in msg.unique_invoices(msg.parse_messages(messages)).collect()}
     assert unique["a"] == (0, 10.0, 1)
-    conflicts = msg.resend_conflicts(msg.parse_messages(messages)).collect()
+    conflicts = msg.resend_conflicts(msg.parse_messages(messages, with_digest=True)).collect()
     assert [(r.InvoiceNo, r.messages, r.contents, r.first_total, r.last_total) for r in conflicts] == [("a", 2, 2, 10.0, 99.0)]
 
 
 def test_resend_with_equal_content_is_not_a_conflict(spark):
     same = invoice("a", 10.0)
     respelled = same.replace('"InvoiceTotal": 10.0', '"InvoiceTotal": 10.00').replace('"received_at": "2023-03-01T00:00:00.000001"', '"received_at": "2024-01-01T00:00:00"')
-    parsed = msg.parse_messages(envelope(spark, [("a", same), ("a", respelled)]))
+    parsed = msg.parse_messages(envelope(spark, [("a", same), ("a", respelled)]), with_digest=True)
     assert msg.resend_conflicts(parsed).count() == 0
 
 

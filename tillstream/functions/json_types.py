@@ -2,12 +2,14 @@
 
 ``try_parse_json`` keeps the JSON type of every value, which plain
 ``from_json`` with a fixed schema loses: it would turn the number 5 into the
-text "5" and null the text "17" in an integer field. Here each field is
-fetched as a variant and its JSON type read with ``schema_of_variant``:
-``STRING``, ``BIGINT`` (an integer token), ``DECIMAL(p,s)`` (a number with a
-fraction), ``DOUBLE`` (an exponent or a very long number), ``BOOLEAN``,
-``VOID`` (JSON null), ``ARRAY<...>`` or ``OBJECT<...>``. An absent field is SQL
-null.
+text "5" and null the text "17" in an integer field. A document is cast once
+to a struct of variant fields (null unless it is a JSON object; an absent
+field is SQL null, a JSON null is a variant null), and each field's JSON type
+is read once with ``schema_of_variant``: ``STRING``, ``BIGINT`` (an integer
+token), ``DECIMAL(p,s)`` (a number with a fraction), ``DOUBLE`` (an exponent
+or a very long number), ``BOOLEAN``, ``VOID`` (JSON null), ``ARRAY<...>`` or
+``OBJECT<...>``. Checks and coercions then take the value and its type name,
+so nothing is recomputed per check.
 
 Two rule sets are offered:
 
@@ -21,6 +23,8 @@ Two rule sets are offered:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,20 +42,31 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def object_fields(v: Column, names: Sequence[str]) -> Column:
+    """A struct of the named fields as variants; null unless ``v`` is a JSON object."""
+    fields = ",".join(f"{n}:variant" for n in names)
+    return F.try_variant_get(v, "$", f"struct<{fields}>")
+
+
+def array_elements(v: Column) -> Column:
+    """The elements of a JSON array as variants; null unless ``v`` is an array."""
+    return F.try_variant_get(v, "$", "array<variant>")
+
+
+def kinds(s: Column, names: Sequence[str]) -> Column:
+    """A struct with the JSON type name of each named field of ``s``."""
+    return F.struct(*[F.schema_of_variant(s[n]).alias(n) for n in names])
+
+
 def get(v: Column, name: str) -> Column:
     """Field ``name`` of an object variant as a variant; null when absent."""
     return F.variant_get(v, f"$.{name}", "variant")
 
 
 def kind(v: Column) -> Column:
-    """The JSON type name of a variant; null for SQL null."""
     return F.schema_of_variant(v)
 
 
-def is_object(t: Column) -> Column:
-    return F.startswith(t, F.lit("OBJECT"))
-
-
 def is_array(t: Column) -> Column:
     return F.startswith(t, F.lit("ARRAY"))
 
@@ -69,18 +84,16 @@ def is_missing(t: Column) -> Column:
 
 
 def strict_ok(t: Column, expected: str) -> Column:
-    """Absent, null, or of the expected JSON type."""
+    """Absent, null, or of the expected JSON type (never null itself)."""
     if expected == "string":
         good = t == "STRING"
     elif expected == "integer":
         good = t == "BIGINT"
     elif expected == "number":
         good = is_number_kind(t)
-    elif expected == "array":
-        good = is_array(t)
     else:
         raise ValueError(expected)
-    return is_missing(t) | good
+    return F.coalesce(is_missing(t) | good, F.lit(True))
 
 
 def as_string(v: Column) -> Column:
@@ -99,41 +112,37 @@ def as_money(v: Column) -> Column:
 # ------------------------------------------------------------------ lax rules
 
 
-def lax_integer(v: Column) -> Column:
+def _wide(v: Column, t: Column, text_pattern: str) -> Column:
+    text = strip(as_string(v))
+    boolean = F.when(F.try_variant_get(v, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)).cast(WIDE)
+    return (
+        F.when(is_number_kind(t), F.try_variant_get(v, "$", WIDE))
+        .when(t == "BOOLEAN", boolean)
+        .when(t == "STRING", F.when(text.rlike(text_pattern), text.try_cast(WIDE)))
+    )
+
+
+def lax_integer(v: Column, t: Column) -> Column:
     """The 64-bit integer a lax integer field accepts, else null.
 
     Integer tokens, integral numbers (``1.0``, ``1e3``), booleans (true is 1)
     and trimmed integer or integral-decimal text (``" 17 "``, ``"1.0"``) pass;
     fractions, other text (``"1e3"``), nulls and values beyond 64 bits fail.
     """
-    t = kind(v)
-    text = strip(as_string(v))
-    d = (
-        F.when(is_number_kind(t), F.try_variant_get(v, "$", WIDE))
-        .when(t == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)).cast(WIDE))
-        .when((t == "STRING") & text.rlike(INTEGRAL_TEXT), text.try_cast(WIDE))
-    )
-    ok = (d == F.floor(d)) & d.between(F.lit(LONG_MIN), F.lit(LONG_MAX))
-    return F.when(ok, d.try_cast("bigint"))
+    d = _wide(v, t, INTEGRAL_TEXT)
+    return F.when((d == F.floor(d)) & d.between(F.lit(LONG_MIN), F.lit(LONG_MAX)), d).try_cast("bigint")
 
 
-def lax_money(v: Column) -> Column:
+def lax_money(v: Column, t: Column) -> Column:
     """The amount a lax number field accepts, rounded half away from zero to
     4 places, else null. Numbers, booleans and trimmed numeric text pass;
     other text, nulls and amounts beyond decimal(18,4) fail."""
-    t = kind(v)
-    text = strip(as_string(v))
-    d = (
-        F.when(is_number_kind(t), F.try_variant_get(v, "$", WIDE))
-        .when(t == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)).cast(WIDE))
-        .when((t == "STRING") & text.rlike(NUMERIC_TEXT), text.try_cast(WIDE))
-    )
-    return F.round(d, 4).try_cast(MONEY_SQL)
+    return F.round(_wide(v, t, NUMERIC_TEXT), 4).try_cast(MONEY_SQL)
 
 
-def lax_string(v: Column) -> Column:
+def lax_string(v: Column, t: Column) -> Column:
     """Text fields accept JSON strings only."""
-    return F.when(kind(v) == "STRING", as_string(v))
+    return F.when(t == "STRING", as_string(v))
 
 
 def problem(t: Column, ok: Column, noun: str) -> Column:

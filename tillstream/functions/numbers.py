@@ -22,9 +22,14 @@ LONG_MIN = -(2**63)
 LONG_MAX = 2**63 - 1
 
 
+# White space removed around numbers and keys: blank, tab, line feed, carriage
+# return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip(col: Column) -> Column:
     """Remove leading and trailing white space (not only blanks)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def is_blank(col: Column) -> Column:
@@ -32,16 +37,31 @@ def is_blank(col: Column) -> Column:
     return col.isNull() | (strip(col) == "")
 
 
+def numeric_value(text: Column) -> Column:
+    """The number a trimmed numeric text stands for, as decimal(38,6), else null.
+
+    Plain integer text, the common case, takes the fast integer cast; other
+    numeric text is parsed as an exact decimal.
+    """
+    t = strip(text)
+    return F.coalesce(
+        t.try_cast("bigint").cast("decimal(38,6)"),
+        F.when(t.rlike(NUMERIC_TEXT), t.try_cast("decimal(38,6)")),
+    )
+
+
+def integral(d: Column) -> Column:
+    """A decimal as a 64-bit integer when it has no fraction and fits, else null."""
+    return F.when((d == F.floor(d)) & d.between(F.lit(LONG_MIN), F.lit(LONG_MAX)), d).try_cast("bigint")
+
+
 def integral_value(text: Column) -> Column:
     """The 64-bit integer a numeric text stands for, else null.
 
     ``'17850.0'`` and ``' 17850'`` give 17850; ``'1.5'``, ``'x'`` and values
     beyond 64 bits give null.
     """
-    t = strip(text)
-    d = F.when(t.rlike(NUMERIC_TEXT), t.try_cast("decimal(38,6)"))
-    ok = (d == F.floor(d)) & d.between(F.lit(LONG_MIN), F.lit(LONG_MAX))
-    return F.when(ok, d.try_cast("bigint"))
+    return integral(numeric_value(text))
 
 
 def decimal_value(text: Column) -> Column:

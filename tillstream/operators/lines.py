@@ -18,25 +18,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.dates import parse_time
-from tillstream.functions.numbers import decimal_value, integral_value, is_blank
+from tillstream.functions.numbers import decimal_value, integral, is_blank, numeric_value
 from tillstream.operators.ordering import top_k, with_position
+from tillstream.operators.rows import keep
 from tillstream.schema import LINE_COLUMNS, MONEY_SQL
 
 
 def _typed(lines: DataFrame) -> DataFrame:
+    # Parsed numbers are staged as their own columns so that each text is
+    # trimmed and cast once per line.
     return (
         lines.withColumn("_has_keys", ~is_blank(F.col("InvoiceNo")) & ~is_blank(F.col("CustomerID")))
-        .withColumn("_customer", integral_value(F.col("CustomerID")))
-        .withColumn("_quantity", integral_value(F.col("Quantity")))
+        .withColumn("_c_num", numeric_value(F.col("CustomerID")))
+        .withColumn("_q_num", numeric_value(F.col("Quantity")))
         .withColumn("_price", decimal_value(F.col("UnitPrice")))
+        .withColumn("_customer", integral(F.col("_c_num")))
+        .withColumn("_quantity", integral(F.col("_q_num")))
     )
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Usable lines, typed, with the unrounded line total. Text passes unchanged."""
     t = _typed(lines)
-    usable = t.filter(
-        F.col("_has_keys") & F.col("_customer").isNotNull() & F.col("_quantity").isNotNull() & F.col("_price").isNotNull()
+    usable = keep(
+        t, F.col("_has_keys") & F.col("_customer").isNotNull() & F.col("_quantity").isNotNull() & F.col("_price").isNotNull()
     )
     return usable.select(
         "line_no",
@@ -54,9 +59,10 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 def line_rejects(lines: DataFrame) -> DataFrame:
     """Lines with both keys and a valid customer but no usable quantity or price."""
-    t = _typed(lines).filter(F.col("_has_keys") & F.col("_customer").isNotNull())
+    t = _typed(lines)
     t = t.withColumn("bad_quantity", F.col("_quantity").isNull()).withColumn("bad_price", F.col("_price").isNull())
-    return t.filter(F.col("bad_quantity") | F.col("bad_price")).select(
+    flag = F.col("_has_keys") & F.col("_customer").isNotNull() & (F.col("bad_quantity") | F.col("bad_price"))
+    return keep(t, flag).select(
         "line_no", "InvoiceNo", "Quantity", "UnitPrice", "bad_quantity", "bad_price"
     )
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tillstream.functions import json_types as J
 from tillstream.functions.dates import INVOICE_DATE_FORMATS, iso_text, parse_iso, parse_time
 from tillstream.operators.ordering import with_position
+from tillstream.operators.rows import keep
 from tillstream.schema import ITEM_FIELDS, MONEY_SQL
 
 INVOICE_COLUMNS = ["InvoiceNo", "CustomerID", "InvoiceDate", "Country", "Items", "InvoiceTotal", "received_at"]
@@ -42,92 +43,122 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def _item_problems(e: Column, i: Column) -> Column:
-    t = J.kind(e)
+_HEADER_KINDS = {
+    "InvoiceNo": "string",
+    "CustomerID": "integer",
+    "InvoiceTotal": "number",
+    "InvoiceDate": "string",
+    "Country": "string",
+    "received_at": "string",
+}
+_FIELDS = ["InvoiceNo", "CustomerID", "InvoiceDate", "Country", "Items", "InvoiceTotal", "received_at"]
+
+
+def _item_ok(x: Column) -> Column:
+    f, k = x["f"], x["k"]
+    checks = [J.strict_ok(k[n], kind) for n, kind in _ITEM_KINDS.items()]
+    return f.isNotNull() & F.forall(F.array(*checks), lambda b: b)
+
+
+def _item_problems(x: Column, i: Column) -> Column:
+    f, k = x["f"], x["k"]
+    where = F.concat(F.lit("Items["), i.cast("string"), F.lit("]"))
     checks = [
-        F.when(~J.strict_ok(J.kind(J.get(e, name)), kind), F.lit(f".{name} not of type {kind}"))
-        for name, kind in _ITEM_KINDS.items()
+        F.when(~J.strict_ok(k[n], kind), F.concat(where, F.lit(f".{n} not of type {kind}")))
+        for n, kind in _ITEM_KINDS.items()
     ]
-    per_field = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    msgs = F.when(J.is_object(t), per_field).otherwise(F.array(F.lit(" not an object")))
-    return F.transform(msgs, lambda m: F.concat(F.lit("Items["), i.cast("string"), F.lit("]"), m))
+    return F.when(f.isNull(), F.array(F.concat(where, F.lit(" not an object")))).otherwise(F.array(*checks))
 
 
-def _typed_item(e: Column) -> Column:
+def _typed_item(x: Column) -> Column:
+    f = x["f"]
     return F.struct(
-        J.as_string(J.get(e, "StockCode")).alias("StockCode"),
-        J.as_string(J.get(e, "Description")).alias("Description"),
-        J.as_long(J.get(e, "Quantity")).alias("Quantity"),
-        J.as_money(J.get(e, "UnitPrice")).alias("UnitPrice"),
-        J.as_money(J.get(e, "TotalPrice")).alias("TotalPrice"),
+        J.as_string(f["StockCode"]).alias("StockCode"),
+        J.as_string(f["Description"]).alias("Description"),
+        J.as_long(f["Quantity"]).alias("Quantity"),
+        J.as_money(f["UnitPrice"]).alias("UnitPrice"),
+        J.as_money(f["TotalPrice"]).alias("TotalPrice"),
     )
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
+def parse_messages(messages: DataFrame, with_digest: bool = False) -> DataFrame:
     """Every message with ``corrupt``, ``reason`` and the typed invoice fields.
 
     Invoice fields are null on corrupt messages. Prices are rounded half away
     from zero to 4 places; dates stay text. Undeclared fields are ignored.
     The envelope columns that are present (partition, offset, timestamp, ...)
-    are kept, with the raw key and value as text.
+    are kept, with the raw key and value as text. Each field is fetched and
+    typed once, in staged columns; reasons are only built for corrupt rows.
+    With ``with_digest``, ``content_hash`` digests the invoice content other
+    than the arrival time, compared as JSON values (key order and number
+    spelling do not matter).
     """
+    item_names = list(_ITEM_KINDS)
     df = messages.withColumn("key_text", F.col("key").cast("string")).withColumn(
         "value_text", F.col("value").cast("string")
     )
-    df = df.withColumn("_v", J.parse(F.col("value_text"))).withColumn("_t", J.kind(F.col("_v")))
-    fields = ["InvoiceNo", "CustomerID", "InvoiceTotal", "Items", *_STRINGS]
-    for name in fields:
-        df = df.withColumn(f"_{name}", J.get(F.col("_v"), name))
-    df = df.withColumn("_item_list", F.try_variant_get(F.col("_Items"), "$", "array<variant>"))
-
-    def k(name: str) -> Column:
-        return J.kind(F.col(f"_{name}"))
-
-    header = [
-        F.when(~F.coalesce(k("InvoiceNo") == "STRING", F.lit(False)), F.lit("InvoiceNo missing or not a string")),
-        F.when(~J.strict_ok(k("CustomerID"), "integer"), F.lit("CustomerID not an integer")),
-        F.when(~J.strict_ok(k("InvoiceTotal"), "number"), F.lit("InvoiceTotal not a number")),
-        F.when(~J.strict_ok(k("Items"), "array"), F.lit("Items not an array")),
-        *[F.when(~J.strict_ok(k(name), "string"), F.lit(f"{name} not a string")) for name in _STRINGS],
-    ]
-    item_problems = F.coalesce(
-        F.flatten(F.transform("_item_list", _item_problems)), F.array().cast("array<string>")
+    df = df.withColumn("_v", J.parse(F.col("value_text")))
+    df = df.withColumn("_h", J.object_fields(F.col("_v"), _FIELDS))
+    df = df.withColumn("_hk", J.kinds(F.col("_h"), list(_HEADER_KINDS)))
+    df = df.withColumn("_list", J.array_elements(F.col("_h.Items")))
+    df = df.withColumn(
+        "_items",
+        F.transform(
+            F.transform("_list", lambda e: J.object_fields(e, item_names)),
+            lambda f: F.struct(f.alias("f"), J.kinds(f, item_names).alias("k")),
+        ),
+    )
+    items_field_ok = (
+        F.col("_h.Items").isNull() | F.is_variant_null(F.col("_h.Items")) | F.col("_list").isNotNull()
     )
-    problems = F.filter(F.concat(F.array(*header), item_problems), lambda x: x.isNotNull())
+    header_ok = F.coalesce(F.col("_hk.InvoiceNo") == "STRING", F.lit(False))
+    for name, kind in _HEADER_KINDS.items():
+        if name != "InvoiceNo":
+            header_ok = header_ok & J.strict_ok(F.col(f"_hk.{name}"), kind)
+    items_ok = F.coalesce(F.forall("_items", _item_ok), F.lit(True))
+    good = (
+        F.col("key").isNotNull() & F.col("_h").isNotNull() & header_ok & items_field_ok & items_ok
+    )
+    df = df.withColumn("corrupt", ~good)
+
+    def header_problem(name, kind):
+        if name == "InvoiceNo":
+            return F.when(~F.coalesce(F.col("_hk.InvoiceNo") == "STRING", F.lit(False)), F.lit("InvoiceNo missing or not a string"))
+        return F.when(~J.strict_ok(F.col(f"_hk.{name}"), kind), F.lit(f"{name} not of type {kind}"))
+
+    problems = [header_problem(n, k) for n, k in _HEADER_KINDS.items()]
+    problems.append(F.when(~items_field_ok, F.lit("Items not an array")))
+    item_problems = F.coalesce(F.flatten(F.transform("_items", _item_problems)), F.array().cast("array<string>"))
     reason = (
-        F.when(F.col("key").isNull(), F.lit("null key"))
+        F.when(good, F.lit(None).cast("string"))
+        .when(F.col("key").isNull(), F.lit("null key"))
         .when(F.col("value").isNull(), F.lit("null value"))
         .when(F.col("value_text") == "", F.lit("empty value"))
         .when(F.col("_v").isNull(), F.lit("not valid JSON"))
-        .when(~J.is_object(F.col("_t")), F.lit("not a JSON object"))
-        .when(F.size(problems) > 0, F.array_join(problems, "; "))
+        .when(F.col("_h").isNull(), F.lit("not a JSON object"))
+        .otherwise(F.array_join(F.filter(F.concat(F.array(*problems), item_problems), lambda x: x.isNotNull()), "; "))
     )
-    df = df.withColumn("reason", reason).withColumn("corrupt", F.col("reason").isNotNull())
-    good = ~F.col("corrupt")
+    df = df.withColumn("reason", reason)
+    ok = ~F.col("corrupt")
     typed = [
-        F.when(good, J.as_string(F.col("_InvoiceNo"))).alias("InvoiceNo"),
-        F.when(good, J.as_long(F.col("_CustomerID"))).alias("CustomerID"),
-        F.when(good, J.as_string(F.col("_InvoiceDate"))).alias("InvoiceDate"),
-        F.when(good, J.as_string(F.col("_Country"))).alias("Country"),
-        F.when(good, F.transform("_item_list", _typed_item)).alias("Items"),
-        F.when(good, J.as_money(F.col("_InvoiceTotal"))).alias("InvoiceTotal"),
-        F.when(good, J.as_string(F.col("_received_at"))).alias("received_at"),
+        F.when(ok, J.as_string(F.col("_h.InvoiceNo"))).alias("InvoiceNo"),
+        F.when(ok, J.as_long(F.col("_h.CustomerID"))).alias("CustomerID"),
+        F.when(ok, J.as_string(F.col("_h.InvoiceDate"))).alias("InvoiceDate"),
+        F.when(ok, J.as_string(F.col("_h.Country"))).alias("Country"),
+        F.when(ok, F.transform("_items", _typed_item)).alias("Items"),
+        F.when(ok, J.as_money(F.col("_h.InvoiceTotal"))).alias("InvoiceTotal"),
+        F.when(ok, J.as_string(F.col("_h.received_at"))).alias("received_at"),
     ]
     envelope = [c for c in messages.columns if c not in ("key", "value")]
-    content = F.when(
-        good,
-        F.sha2(
-            F.to_json(
-                F.struct(*[F.col(f"_{n}").alias(n) for n in ("CustomerID", "InvoiceDate", "Country", "Items", "InvoiceTotal")])
-            ),
-            256,
-        ),
-    )
-    return df.select(*envelope, "key_text", "value_text", "corrupt", "reason", *typed, content.alias("content_hash"))
+    extra = []
+    if with_digest:
+        content = F.struct(*[F.col(f"_h.{n}").alias(n) for n in ("CustomerID", "InvoiceDate", "Country", "Items", "InvoiceTotal")])
+        extra.append(F.when(ok, F.sha2(F.to_json(content), 256)).alias("content_hash"))
+    return df.select(*envelope, "key_text", "value_text", "corrupt", "reason", *typed, *extra)
 
 
 def valid_messages(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(~F.col("corrupt"))
+    return keep(parsed, ~F.col("corrupt"))
 
 
 def typed_for_store(parsed: DataFrame) -> DataFrame:
@@ -192,6 +223,8 @@ def resend_conflicts(parsed: DataFrame) -> DataFrame:
     Content is compared as JSON values through a digest of the canonical
     variant form, so key order and number spelling do not matter.
     """
+    if "content_hash" not in parsed.columns:
+        raise ValueError("parse the messages with with_digest=True to audit resends")
     order = F.struct("partition", "offset")
     grouped = valid_messages(parsed).groupBy("InvoiceNo").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -204,11 +237,11 @@ def resend_conflicts(parsed: DataFrame) -> DataFrame:
 
 def parse_timestamps(messages: DataFrame) -> DataFrame:
     """Date texts of JSON-object messages and their UTC timestamps; unparsable dates give null."""
-    df = messages.withColumn("_v", J.parse(F.col("value").cast("string")))
-    df = df.filter(J.is_object(J.kind(F.col("_v"))))
+    df = messages.withColumn("_h", J.object_fields(J.parse(F.col("value").cast("string")), ["InvoiceDate", "received_at"]))
+    df = df.filter(F.col("_h").isNotNull())
 
     def text(name: str) -> Column:
-        v = J.get(F.col("_v"), name)
+        v = F.col(f"_h.{name}")
         return F.when(J.kind(v) == "STRING", J.as_string(v))
 
     df = df.select("partition", "offset", text("InvoiceDate").alias("InvoiceDate_text"), text("received_at").alias("received_at_text"))

@@ -168,6 +168,28 @@ def typed_for_store(parsed: DataFrame) -> DataFrame:
     )
 
 
+# Offsets stay below 2**44 per partition, so (partition, offset) packs into one bigint.
+ARRIVAL_SHIFT = 1 << 44
+
+
+def arrival(partition: Column | str = "partition", offset: Column | str = "offset") -> Column:
+    """One bigint ordering messages by (partition, offset)."""
+    p = F.col(partition) if isinstance(partition, str) else partition
+    o = F.col(offset) if isinstance(offset, str) else offset
+    return p.cast("bigint") * F.lit(ARRIVAL_SHIFT) + o
+
+
+def first_keys(valid: DataFrame) -> DataFrame:
+    """Per invoice number: the arrival key of its first valid message, and the message count.
+
+    Only fixed-width values are aggregated, so Spark combines them in a hash
+    aggregate before the shuffle.
+    """
+    return valid.groupBy("InvoiceNo").agg(
+        F.min(arrival()).alias("_first"), F.count(F.lit(1)).alias("messages")
+    )
+
+
 def first_arrivals(valid: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per invoice number: its first valid message, and how many it had.
 
@@ -193,10 +215,13 @@ def message_status(parsed: DataFrame, store_keys: DataFrame) -> DataFrame:
     The stored messages are found per invoice number and joined back on
     (partition, offset), which is unique, so the join carries no skew.
     """
-    stored = new_arrivals(valid_messages(parsed), store_keys, keep=["partition", "offset"]).select(
-        "partition", "offset", F.lit(True).alias("_stored")
+    keys = store_keys.select("InvoiceNo").filter(F.col("InvoiceNo").isNotNull())
+    stored = (
+        first_keys(valid_messages(parsed))
+        .join(keys, "InvoiceNo", "left_anti")
+        .select(F.col("_first").alias("_arrival"), F.lit(True).alias("_stored"))
     )
-    logged = parsed.join(stored, ["partition", "offset"], "left")
+    logged = parsed.withColumn("_arrival", arrival()).join(stored, "_arrival", "left").drop("_arrival")
     status = (
         F.when(F.col("corrupt"), F.lit("rejected"))
         .when(F.col("_stored"), F.lit("stored"))
@@ -207,11 +232,15 @@ def message_status(parsed: DataFrame, store_keys: DataFrame) -> DataFrame:
 
 def unique_invoices(parsed: DataFrame) -> DataFrame:
     """One row per invoice number: its first message, and how often it was resent."""
-    firsts = first_arrivals(valid_messages(parsed), keep=["partition", "offset", "InvoiceTotal"])
+    firsts = valid_messages(parsed).groupBy("InvoiceNo").agg(
+        F.min(arrival()).alias("_first"),
+        F.min_by("InvoiceTotal", arrival()).alias("InvoiceTotal"),
+        F.count(F.lit(1)).alias("messages"),
+    )
     return firsts.select(
         "InvoiceNo",
-        "partition",
-        "offset",
+        F.floor(F.col("_first") / F.lit(ARRIVAL_SHIFT)).cast("int").alias("partition"),
+        F.pmod(F.col("_first"), F.lit(ARRIVAL_SHIFT)).alias("offset"),
         F.col("InvoiceTotal").cast("double").alias("InvoiceTotal"),
         (F.col("messages") - 1).alias("resends"),
     )
@@ -225,12 +254,11 @@ def resend_conflicts(parsed: DataFrame) -> DataFrame:
     """
     if "content_hash" not in parsed.columns:
         raise ValueError("parse the messages with with_digest=True to audit resends")
-    order = F.struct("partition", "offset")
     grouped = valid_messages(parsed).groupBy("InvoiceNo").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("content_hash").alias("contents"),
-        F.min_by("InvoiceTotal", order).cast("double").alias("first_total"),
-        F.max_by("InvoiceTotal", order).cast("double").alias("last_total"),
+        F.min_by("InvoiceTotal", arrival()).cast("double").alias("first_total"),
+        F.max_by("InvoiceTotal", arrival()).cast("double").alias("last_total"),
     )
     return grouped.filter(F.col("contents") > 1)
 

@@ -234,41 +234,34 @@ def total_histogram(store: DataFrame, n: int = 50) -> DataFrame:
     A total x falls in bin floor((x - lo) * n / (hi - lo)), found by integral
     division of amounts scaled to whole 1/10000 units, so no rounding moves a
     total across an edge. The largest total falls in the last bin; if all
-    totals are equal, one bin holds them all. The bounds are scalar
-    subqueries, each computed once; the bin index range is ``n`` rows.
+    totals are equal, one bin holds them all. The two bounds come from one
+    aggregate and enter the binning plan as literals; the bin index range is
+    ``n`` rows.
     """
     spark = store.sparkSession
     totals = store.select(F.col("InvoiceTotal").alias("x")).filter(F.col("x").isNotNull())
-    bounds = totals.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
-
-    def units(c: Column) -> Column:
-        return (c * 10000).cast("decimal(38,0)")
-
-    binned = (
-        totals.withColumn("_num", (units(F.col("x")) - units(lo)) * F.lit(n))
-        .withColumn("_span", units(hi) - units(lo))
-        .select(
-            F.when(F.col("_span") == 0, F.lit(0))
-            .otherwise(F.least(F.expr("_num div _span"), F.lit(n - 1)))
-            .cast("int")
-            .alias("bin")
+    bounds = totals.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
+    schema = "bin int, lower double, upper double, count bigint"
+    if bounds["lo"] is None:
+        return spark.createDataFrame([], schema)
+    lo, hi = bounds["lo"], bounds["hi"]
+    span = int((hi - lo) * 10000)
+    if span == 0:
+        return totals.agg(F.count(F.lit(1)).alias("count")).select(
+            F.lit(0).alias("bin"), F.lit(float(lo)).alias("lower"), F.lit(float(lo)).alias("upper"), "count"
         )
+    units = (F.col("x") * 10000).cast("decimal(38,0)") - F.lit(int(lo * 10000)).cast("decimal(38,0)")
+    binned = totals.withColumn("_units", units).select(
+        F.least(F.expr(f"(_units * {n}) div {span}"), F.lit(n - 1)).cast("int").alias("bin")
     )
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    same = hi == lo
-    spread = (hi - lo).cast("double")
+    spread_ = float(hi - lo)
     bins = spark.range(n).select(F.col("id").cast("int").alias("bin"))
-    return (
-        bins.filter(lo.isNotNull() & ((F.col("bin") == 0) | ~same))
-        .join(counts, "bin", "left")
-        .select(
-            "bin",
-            (lo.cast("double") + F.col("bin") * spread / F.lit(n)).alias("lower"),
-            F.when(same, lo.cast("double")).otherwise(lo.cast("double") + (F.col("bin") + 1) * spread / F.lit(n)).alias("upper"),
-            F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
-        )
+    return bins.join(counts, "bin", "left").select(
+        "bin",
+        (F.lit(float(lo)) + F.col("bin") * F.lit(spread_) / F.lit(n)).alias("lower"),
+        (F.lit(float(lo)) + (F.col("bin") + 1) * F.lit(spread_) / F.lit(n)).alias("upper"),
+        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
     )
 
 

@@ -23,6 +23,24 @@ def keep(df: DataFrame, flag: Column | str) -> DataFrame:
     return packed.select(F.inline_outer("_row")).filter(F.col("_keep")).select(*cols)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    For a result that two branches of a plan would otherwise recompute (such
+    as parsed messages that are both aggregated and joined back): the
+    expensive work runs once, and the lineage is cut, so a lost executor
+    re-reads the files instead of re-running the parse.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    from tillstream.session import new_work_dir
+
+    path = new_work_dir(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread rows over all cores when the scan yields fewer splits than cores.
 

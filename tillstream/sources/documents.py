@@ -18,12 +18,14 @@ from tillstream.schema import DOCUMENT_FILE
 def _relative(root: str):
     """The file path below ``root``; Spark reports paths as URIs (file:/..., s3a://...)."""
     folder = root.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
-    return F.regexp_replace(F.col("_metadata.file_path"), "^.*?" + re.escape(folder), "")
+    # The URI escapes characters such as blanks ("%20"); a literal "+" stays "+".
+    decoded = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+    return F.regexp_replace(decoded, "^.*?" + re.escape(folder), "")
 
 
 def read_invoice_files(spark: SparkSession, path: str) -> DataFrame:
     """Every file below ``path`` as one row: relative path, modification time, text."""
-    raw = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
+    raw = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
     return raw.select(
         _relative(path).alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
@@ -33,14 +35,10 @@ def read_invoice_files(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_invoice_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same rows as a file stream, oldest files first."""
-    reader = (
-        spark.readStream.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .option("latestFirst", False)
-    )
+    reader = spark.readStream.option("recursiveFileLookup", True).option("latestFirst", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.text(path)
+    raw = reader.text(path, wholetext=True)
     return raw.select(
         _relative(path).alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),

@@ -367,3 +367,30 @@ def country_variants(store: DataFrame) -> DataFrame:
         "invoices",
         (F.col("invoices") + F.col("top.neg")).alias("variant_invoices"),
     )
+
+
+def customer_cohorts(store: DataFrame) -> DataFrame:
+    """Customers by the month of their first invoice, and their activity in each later month.
+
+    Invoices are first reduced to one row per (customer, month), so a customer
+    with very many invoices adds only one row per month to the shuffles.
+    ``months_since`` is 0 for the first month; ``retention`` is the share of
+    the cohort active in that month.
+    """
+    dated = store.filter(F.col("CustomerID").isNotNull() & F.col("InvoiceDate").isNotNull())
+    per_month = dated.groupBy("CustomerID", F.trunc(F.to_date("InvoiceDate"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("invoices"), F.sum(total_or_zero()).alias("revenue")
+    )
+    first = per_month.groupBy("CustomerID").agg(F.min("month").alias("cohort_month"))
+    joined = per_month.join(first, "CustomerID").withColumn(
+        "months_since", F.months_between("month", "cohort_month").cast("int")
+    )
+    cells = joined.groupBy("cohort_month", "months_since").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("invoices").alias("invoices"),
+        F.sum("revenue").cast("double").alias("revenue"),
+    )
+    sizes = cells.filter(F.col("months_since") == 0).select("cohort_month", F.col("customers").alias("cohort_size"))
+    return cells.join(sizes, "cohort_month").withColumn(
+        "retention", F.col("customers") / F.col("cohort_size")
+    ).select("cohort_month", "months_since", "cohort_size", "customers", "invoices", "revenue", "retention")

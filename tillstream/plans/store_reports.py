@@ -366,3 +366,42 @@ WITH codes AS (SELECT unnest(Items).StockCode AS StockCode FROM stored_invoices)
 c AS (SELECT StockCode, count(*) AS lines FROM codes WHERE StockCode IS NOT NULL GROUP BY 1)
 SELECT StockCode, lines FROM c WHERE lines >= 0.01 * (SELECT sum(lines) FROM c)
 """
+
+
+def customer_cohorts(spark, tables_dir):
+    return reports.customer_cohorts(_store(spark, tables_dir))
+
+
+def description_variants(spark, tables_dir):
+    return items.description_variants(_store(spark, tables_dir))
+
+
+CUSTOMER_COHORTS_SQL = """
+WITH per_month AS (
+  SELECT CustomerID, CAST(date_trunc('month', timezone('UTC', InvoiceDate)) AS DATE) AS month,
+         count(*) AS invoices, sum(coalesce(InvoiceTotal, 0)) AS revenue
+  FROM stored_invoices WHERE CustomerID IS NOT NULL AND InvoiceDate IS NOT NULL
+  GROUP BY 1, 2),
+firsts AS (SELECT CustomerID, min(month) AS cohort_month FROM per_month GROUP BY 1),
+cells AS (
+  SELECT f.cohort_month, CAST(datediff('month', f.cohort_month, p.month) AS INTEGER) AS months_since,
+         count(*) AS customers, sum(p.invoices) AS invoices, CAST(sum(p.revenue) AS DOUBLE) AS revenue
+  FROM per_month p JOIN firsts f USING (CustomerID)
+  GROUP BY 1, 2)
+SELECT c.cohort_month, c.months_since, s.customers AS cohort_size, c.customers, c.invoices, c.revenue,
+       c.customers / s.customers AS retention
+FROM cells c JOIN cells s ON s.cohort_month = c.cohort_month AND s.months_since = 0
+"""
+
+DESCRIPTION_VARIANTS_SQL = """
+WITH per_text AS (
+  SELECT it.StockCode AS StockCode, it.Description AS Description, count(*) AS n
+  FROM (SELECT unnest(Items) AS it FROM stored_invoices)
+  WHERE it.StockCode IS NOT NULL AND it.Description IS NOT NULL
+  GROUP BY 1, 2)
+SELECT StockCode, list_sort(list(Description)) AS variants, CAST(count(*) AS INTEGER) AS variant_count,
+       sum(n) AS lines, arg_max(Description, (n, Description)) AS most_common, max(n) AS top_lines
+FROM per_text
+GROUP BY StockCode
+HAVING count(*) > 1
+"""

@@ -85,6 +85,7 @@ def refresh(spark: SparkSession, store: DataFrame, target: str, threads: int = 4
 
 
 def dashboard_refresh(spark, tables_dir):
+    """Recompute every dashboard page from the store; one row per report written."""
     configure(spark)
     store = read_store(spark, table_path(tables_dir, "stored_invoices"))
     return refresh(spark, store, new_work_dir(spark, "dashboard"))

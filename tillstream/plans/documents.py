@@ -32,14 +32,17 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_invoices(spark, tables_dir):
+    """Per '.json' document: accepted or not, and every failing field."""
     return docs.validate_invoices(_files(spark, tables_dir))
 
 
 def conform_invoices(spark, tables_dir):
+    """Accepted documents with exactly the declared fields, typed; undeclared fields dropped."""
     return docs.conform_invoices(_files(spark, tables_dir))
 
 
 def ingest_receipts(spark, tables_dir, topic: str = docs.DEFAULT_TOPIC):
+    """The receipt the ingest step returns for each accepted document."""
     return docs.ingest_receipts(_files(spark, tables_dir), topic)
 
 

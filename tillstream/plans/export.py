@@ -27,6 +27,7 @@ def selection(store: DataFrame, country: str | None = None, lo: float | None = 0
 
 
 def export_selection(spark, tables_dir, country: str | None = None, lo: float | None = 0, hi: float | None = None):
+    """The raw-data selection (country, inclusive total range) that the CSV export writes."""
     configure(spark)
     return selection(read_store(spark, table_path(tables_dir, "stored_invoices")), country, lo, hi)
 

@@ -15,46 +15,57 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_lines(spark, tables_dir):
+    """Usable lines, typed, with the unrounded line total."""
     return ops.clean_lines(_lines(spark, tables_dir))
 
 
 def line_rejects(spark, tables_dir):
+    """Lines with both keys but no usable quantity or price, with the raw text, for quarantine."""
     return ops.line_rejects(_lines(spark, tables_dir))
 
 
 def invoice_headers(spark, tables_dir):
+    """Each invoice's header fields from its first usable line in file order."""
     return ops.invoice_headers(ops.clean_lines(_lines(spark, tables_dir)))
 
 
 def prepare_invoices(spark, tables_dir):
+    """One invoice document per invoice number: header, ordered items and exact total."""
     return ops.prepare_invoices(_lines(spark, tables_dir))
 
 
 def profile_lines(spark, tables_dir):
+    """Row count, column names and invoices left after dropping keyless lines."""
     return ops.profile_lines(_lines(spark, tables_dir))
 
 
 def preview_lines(spark, tables_dir, n: int | None = 5):
+    """The first ``n`` lines in file order (all when ``n`` is null or 0)."""
     return ops.preview_lines(_lines(spark, tables_dir), n)
 
 
 def repeated_lines(spark, tables_dir):
+    """Lines that repeat another line exactly apart from their position, for a quality audit."""
     return ops.repeated_lines(_lines(spark, tables_dir))
 
 
 def header_conflicts(spark, tables_dir):
+    """Invoices whose usable lines disagree on customer, date text or country."""
     return ops.header_conflicts(ops.clean_lines(_lines(spark, tables_dir)))
 
 
 def top_countries_from_lines(spark, tables_dir, k: int = 10):
+    """The ten countries with the most revenue, invoices built from the raw lines."""
     return ops.top_countries_from_lines(_lines(spark, tables_dir), k)
 
 
 def product_sales_from_lines(spark, tables_dir):
+    """Units, revenue, lines and invoices per stock code over usable lines."""
     return ops.product_sales_from_lines(_lines(spark, tables_dir))
 
 
 def daily_revenue_from_lines(spark, tables_dir):
+    """Revenue and invoices per invoice day, the day from each invoice's header."""
     return ops.daily_revenue_from_lines(_lines(spark, tables_dir))
 
 

@@ -15,130 +15,162 @@ def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def overview_kpis(spark, tables_dir):
+    """Invoices, revenue, item lines, distinct customers and countries over the store."""
     return reports.overview_kpis(_store(spark, tables_dir))
 
 
 def revenue_by_country(spark, tables_dir):
+    """Revenue per country, a missing country reported as Unknown."""
     return reports.revenue_by_country(_store(spark, tables_dir))
 
 
 def top_countries(spark, tables_dir, k: int = 10):
+    """The ``k`` countries with the most revenue."""
     return reports.top_countries(_store(spark, tables_dir), k)
 
 
 def spend_by_customer(spark, tables_dir):
+    """Total spend per customer; invoices without a customer form one group."""
     return reports.spend_by_customer(_store(spark, tables_dir))
 
 
 def top_customers(spark, tables_dir, k: int = 10):
+    """The ``k`` customers with the highest spend."""
     return reports.top_customers(_store(spark, tables_dir), k)
 
 
 def recent_invoices(spark, tables_dir, k: int = 10):
+    """The ``k`` invoices stored last, by arrival order, with a formatted total."""
     return reports.recent_invoices(_store(spark, tables_dir), k)
 
 
 def invoice_numbers(spark, tables_dir):
+    """Every stored invoice number in arrival order, to pick one to inspect."""
     return reports.invoice_numbers(_store(spark, tables_dir))
 
 
 def lookup_invoice(spark, tables_dir, invoice_no: str | None = None):
+    """One stored invoice by exact number (by default the last to arrive)."""
     return reports.lookup_invoice(_store(spark, tables_dir), invoice_no)
 
 
 def invoice_items(spark, tables_dir):
+    """One row per stored item, in invoice order."""
     return items.invoice_items(_store(spark, tables_dir))
 
 
 def invoice_summary(spark, tables_dir):
+    """One flat row per stored invoice, items reduced to a count."""
     return reports.invoice_summary(_store(spark, tables_dir))
 
 
 def raw_invoice_view(spark, tables_dir):
+    """The raw-data table: the summary plus the arrival time."""
     return reports.raw_invoice_view(_store(spark, tables_dir))
 
 
 def total_histogram(spark, tables_dir, n: int = 50):
+    """Invoices per bin of the total: ``n`` equal bins from smallest to largest."""
     return reports.total_histogram(_store(spark, tables_dir), n)
 
 
 def country_stats(spark, tables_dir):
+    """Revenue and invoice count per known country."""
     return reports.country_stats(_store(spark, tables_dir))
 
 
 def ranked_country_stats(spark, tables_dir, k: int = 10):
+    """Country statistics ranked by revenue, top ``k``."""
     return reports.ranked_country_stats(_store(spark, tables_dir), k)
 
 
 def country_shares(spark, tables_dir, k: int = 10):
+    """Shares of revenue and invoices within the top ten countries by revenue."""
     return reports.country_shares(_store(spark, tables_dir), k, rank_by="revenue")
 
 
 def country_shares_by_count(spark, tables_dir, k: int = 10):
+    """Shares of invoices and revenue within the ten countries with the most invoices."""
     return reports.country_shares(_store(spark, tables_dir), k, rank_by="count")
 
 
 def distinct_countries(spark, tables_dir):
+    """Distinct country names, ascending, for the country filter."""
     return reports.distinct_countries(_store(spark, tables_dir))
 
 
 def filter_country(spark, tables_dir, country: str | None = None):
+    """The raw-data view for one country (exact match), or all rows."""
     return reports.filter_country(reports.raw_invoice_view(_store(spark, tables_dir)), country)
 
 
 def filter_total_range(spark, tables_dir, country: str | None = None, lo: float | None = 0, hi: float | None = None):
+    """The raw-data view after the country filter, kept to an inclusive total range."""
     return reports.raw_selection(_store(spark, tables_dir), country, lo, hi)
 
 
 def selection_stats(spark, tables_dir, country: str | None = None, lo: float | None = 0, hi: float | None = None):
+    """The largest total after the country filter and the rows shown after the range filter."""
     return reports.selection_stats(_store(spark, tables_dir), country, lo, hi)
 
 
 def fill_defaults(spark, tables_dir):
+    """Store rows with total 0, empty items and Unknown country where missing."""
     return reports.fill_defaults(_store(spark, tables_dir))
 
 
 def format_amounts(spark, tables_dir):
+    """Display strings for each total, with and without thousands separators."""
     return reports.format_amounts(_store(spark, tables_dir))
 
 
 def monthly_revenue(spark, tables_dir):
+    """Revenue, invoices and distinct customers per calendar month."""
     return reports.monthly_revenue(_store(spark, tables_dir))
 
 
 def product_sales(spark, tables_dir):
+    """Units, item lines, invoices and revenue per stock code."""
     return items.product_sales(_store(spark, tables_dir))
 
 
 def returns_by_product(spark, tables_dir):
+    """Returned units and refunds per stock code."""
     return items.returns_by_product(_store(spark, tables_dir))
 
 
 def total_mismatch_audit(spark, tables_dir):
+    """Invoices whose stated total differs from the sum of their item totals."""
     return items.total_mismatch_audit(_store(spark, tables_dir))
 
 
 def customer_rfm(spark, tables_dir, as_of=None):
+    """Recency, frequency and monetary value per customer."""
     return reports.customer_rfm(_store(spark, tables_dir), as_of)
 
 
 def country_variants(spark, tables_dir):
+    """Country names that differ only in case or surrounding white space."""
     return reports.country_variants(_store(spark, tables_dir))
 
 
 def approx_distinct_customers(spark, tables_dir):
+    """Approximate distinct customers per country (HyperLogLog++)."""
     return approx.approx_distinct_customers(_store(spark, tables_dir))
 
 
 def approx_total_quantiles(spark, tables_dir):
+    """Approximate quantiles of the invoice total."""
     return approx.approx_total_quantiles(_store(spark, tables_dir))
 
 
 def approx_top_products(spark, tables_dir, phi: float = 0.01):
+    """Stock codes on at least ``phi`` of all item lines."""
     return approx.approx_top_products(_store(spark, tables_dir), phi)
 
 
 def sample_invoices(spark, tables_dir, fraction: float = 0.01, seed: int = 17):
+    """A reproducible Bernoulli sample of stored invoices."""
     return approx.sample_invoices(_store(spark, tables_dir), fraction, seed)
 
 
@@ -369,10 +401,12 @@ SELECT StockCode, lines FROM c WHERE lines >= 0.01 * (SELECT sum(lines) FROM c)
 
 
 def customer_cohorts(spark, tables_dir):
+    """Customers by month of first invoice and their activity in each later month."""
     return reports.customer_cohorts(_store(spark, tables_dir))
 
 
 def description_variants(spark, tables_dir):
+    """Stock codes carrying more than one description text."""
     return items.description_variants(_store(spark, tables_dir))
 
 

@@ -3,23 +3,22 @@
 A window ordered over a whole table runs in a single task. Instead, rows are
 cut into key ranges at approximate quantiles, each range is numbered in its
 own task, and each range is offset by the count of all earlier ranges. The
-quantiles only balance the ranges; the numbering is exact either way.
+quantiles only balance the ranges; the numbering is exact either way. Keys
+are compared as doubles to pick a range, which keeps ranges in key order
+(the conversion never reverses two keys); rows are numbered by the exact key.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _range_index(key: Column, splits: list) -> Column:
-    """0-based index of the key range: the number of split points below the key."""
-    idx = F.lit(0)
-    for s in splits:
-        idx = idx + F.when(key > F.lit(s), 1).otherwise(0)
-    return idx
+# At most this many key ranges; beyond it ranges simply hold more rows.
+MAX_RANGES = 20_000
 
 
 def with_position(
@@ -28,16 +27,24 @@ def with_position(
     name: str = "position",
     rows_per_range: int = 2_000_000,
 ) -> DataFrame:
-    """Add a 1-based position in ascending order of the unique, non-null ``key``."""
+    """Add a 1-based position in ascending order of the non-null ``key``.
+
+    Keys should be unique; ties get distinct positions in an arbitrary order.
+    Rows are assigned to key ranges by binary search over the split points
+    (Spark ML's ``Bucketizer``, in the JVM), each range is numbered by its
+    own task, and the per-range counts give each range's offset.
+    """
     n = df.select(key).count()
-    ranges = max(1, math.ceil(n / rows_per_range))
+    ranges = min(MAX_RANGES, max(1, math.ceil(n / rows_per_range)))
     if ranges == 1:
         return df.withColumn(name, F.row_number().over(Window.orderBy(F.col(key))).cast("bigint"))
     probs = [i / ranges for i in range(1, ranges)]
-    splits = df.agg(F.percentile_approx(key, probs, 10_000).alias("s")).first()["s"]
-    splits = sorted(set(splits))
-    ranged = df.withColumn("_range", _range_index(F.col(key), splits))
-    # One row per range: a proven bound of len(splits) + 1 rows.
+    accuracy = max(10_000, 20 * ranges)
+    splits = df.agg(F.percentile_approx(F.col(key).cast("double"), probs, accuracy).alias("s")).first()["s"]
+    bounds = [-math.inf, *sorted(set(splits)), math.inf]
+    keyed = df.withColumn("_k", F.col(key).cast("double"))
+    ranged = Bucketizer(splits=bounds, inputCol="_k", outputCol="_range").transform(keyed).drop("_k")
+    # One row per range: a proven bound of len(bounds) - 1 rows.
     offsets = (
         ranged.groupBy("_range")
         .count()

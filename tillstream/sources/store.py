@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tillstream.schema import STORE
+from tillstream.sources.batches import write_batch
 
 
 def read_store(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
@@ -34,9 +35,9 @@ def read_store(spark: SparkSession, path: str, fmt: str = "parquet", **options)
     return df.select(*cols)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one store batch as its own folder, replacing that folder on a retry."""
-    df.drop("batch_id").write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/batch_id={batch_id}")
+def append_store(df: DataFrame, path: str, batch_id: int) -> None:
+    """Append one batch of store rows as folder ``batch_id=N``; a retry rewrites the same folder."""
+    write_batch(df, path, batch_id)
 
 
 def export_csv(df: DataFrame, path: str) -> None:

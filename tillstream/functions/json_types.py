@@ -58,19 +58,10 @@ def kinds(s: Column, names: Sequence[str]) -> Column:
     return F.struct(*[F.schema_of_variant(s[n]).alias(n) for n in names])
 
 
-def get(v: Column, name: str) -> Column:
-    """Field ``name`` of an object variant as a variant; null when absent."""
-    return F.variant_get(v, f"$.{name}", "variant")
-
-
 def kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_array(t: Column) -> Column:
-    return F.startswith(t, F.lit("ARRAY"))
-
-
 def is_number_kind(t: Column) -> Column:
     return (t == "BIGINT") | (t == "DOUBLE") | F.startswith(t, F.lit("DECIMAL"))
 

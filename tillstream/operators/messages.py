@@ -28,7 +28,6 @@ from tillstream.operators.rows import keep
 from tillstream.schema import ITEM_FIELDS, MONEY_SQL
 
 INVOICE_COLUMNS = ["InvoiceNo", "CustomerID", "InvoiceDate", "Country", "Items", "InvoiceTotal", "received_at"]
-_STRINGS = ("InvoiceDate", "Country", "received_at")
 _ITEM_KINDS = {"StockCode": "string", "Description": "string", "Quantity": "integer", "UnitPrice": "number", "TotalPrice": "number"}
 
 

@@ -25,7 +25,6 @@ import argparse
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstream.operators import items, reports
 from tillstream.session import build_session, configure, new_work_dir

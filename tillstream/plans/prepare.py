@@ -32,7 +32,7 @@ from tillstream.operators import lines as ops
 from tillstream.operators.ordering import with_position
 from tillstream.schema import STORE
 from tillstream.session import build_session, configure
-from tillstream.sources.lines import read_lines_csv, read_lines_table
+from tillstream.sources.lines import NA_TOKENS, read_lines_csv, read_lines_table
 from tillstream.sources.store import write_invoice_json
 from tillstream.tables import table_path
 
@@ -109,9 +109,13 @@ def main(argv=None) -> None:
     parser.add_argument("--load", action="store_true", help="write the invoice store instead of documents")
     parser.add_argument("--one-file-per-invoice", action="store_true")
     parser.add_argument("--parquet", action="store_true", help="the export is a Parquet table with line_no")
+    parser.add_argument("--missing-as-null", action="store_true", help="read NA, N/A, NULL and empty text as missing")
     args = parser.parse_args(argv)
     spark = build_session("prepare-invoices")
-    lines = read_lines_table(spark, args.source) if args.parquet else read_lines_csv(spark, args.source)
+    if args.parquet:
+        lines = read_lines_table(spark, args.source)
+    else:
+        lines = read_lines_csv(spark, args.source, na_tokens=NA_TOKENS if args.missing_as_null else None)
     if args.load:
         print(f"stored invoices: {load(spark, lines, args.target).count()}")
     else:

@@ -12,7 +12,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.schema import DOCUMENT_FILE
 
 
 def _relative(root: str):
@@ -45,6 +44,3 @@ def stream_invoice_files(spark: SparkSession, path: str, max_files_per_trigger:
         F.col("value").alias("content"),
     )
 
-
-def document_table_schema():
-    return DOCUMENT_FILE

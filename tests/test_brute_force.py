@@ -157,3 +157,31 @@ def test_message_checks_equal_plain_python(spark, data_root, folder):
         assert (not r.corrupt) == want[0], (r.partition, r.offset, r.reason)
         if want[0]:
             assert (r.InvoiceNo, r.CustomerID, r.InvoiceTotal) == want[1:]
+
+
+def content(d):
+    items = d.get("Items")
+    if isinstance(items, list):
+        items = tuple(tuple(it.get(k) for k in ITEM) for it in items)
+    return (d.get("CustomerID"), d.get("InvoiceDate"), d.get("Country"), items, d.get("InvoiceTotal"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_resend_conflicts_equal_plain_python(spark, data_root, folder):
+    path = os.path.join(data_root, folder, "invoice_messages.parquet")
+    groups = {}
+    for r in sorted(pq.read_table(path).to_pylist(), key=lambda r: (r["partition"], r["offset"])):
+        if strict_message(r["key"], r["value"])[0]:
+            d = strict_json(r["value"].decode("utf-8"))
+            groups.setdefault(d["InvoiceNo"], []).append(d)
+    expected = {}
+    for no, ds in groups.items():
+        distinct = []
+        for c in (content(d) for d in ds):
+            if c not in distinct:
+                distinct.append(c)
+        if len(distinct) > 1:
+            expected[no] = (len(ds), len(distinct))
+    parsed = msg.parse_messages(spark.read.parquet(path), with_digest=True)
+    got = {r.InvoiceNo: (r.messages, r.contents) for r in msg.resend_conflicts(parsed).collect()}
+    assert got == expected

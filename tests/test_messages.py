@@ -63,9 +63,11 @@ def test_status_balances_and_first_arrival_wins(spark):
 
 
 def test_resend_with_equal_content_is_not_a_conflict(spark):
-    same = invoice("a", 10.0)
+    same = invoice("a", 10.0, Country=None)
     respelled = same.replace('"InvoiceTotal": 10.0', '"InvoiceTotal": 10.00').replace('"received_at": "2023-03-01T00:00:00.000001"', '"received_at": "2024-01-01T00:00:00"')
-    parsed = msg.parse_messages(envelope(spark, [("a", same), ("a", respelled)]), with_digest=True)
+    absent = json.loads(respelled)
+    del absent["Country"]
+    parsed = msg.parse_messages(envelope(spark, [("a", same), ("a", respelled), ("a", json.dumps(absent))]), with_digest=True)
     assert msg.resend_conflicts(parsed).count() == 0
 
 

@@ -70,31 +70,3 @@ def total_mismatch_audit(store: DataFrame) -> DataFrame:
         .withColumn("difference", (F.col("InvoiceTotal") - F.col("items_total")).cast("decimal(28,4)"))
     )
 
-
-def description_variants(store: DataFrame) -> DataFrame:
-    """Stock codes whose item lines carry more than one description text.
-
-    Lines are first counted per (code, description), so the grouping by code
-    sees one row per text. Text is compared exactly; missing descriptions are
-    left out.
-    """
-    per_text = (
-        _items(store)
-        .filter(F.col("StockCode").isNotNull() & F.col("Description").isNotNull())
-        .groupBy("StockCode", "Description")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    grouped = per_text.groupBy("StockCode").agg(
-        F.array_sort(F.collect_list("Description")).alias("variants"),
-        F.sum("n").alias("lines"),
-        F.max_by("Description", F.struct("n", F.col("Description"))).alias("_top"),
-        F.max("n").alias("top_lines"),
-    )
-    return grouped.filter(F.array_size("variants") > 1).select(
-        "StockCode",
-        "variants",
-        F.array_size("variants").cast("int").alias("variant_count"),
-        "lines",
-        F.col("_top").alias("most_common"),
-        "top_lines",
-    )

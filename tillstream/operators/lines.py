@@ -232,3 +232,32 @@ def store_rows(invoices: DataFrame) -> DataFrame:
         F.size("Items").cast("int").alias("ItemCount"),
         "InvoiceTotal",
     )
+
+
+def description_variants(clean: DataFrame) -> DataFrame:
+    """Stock codes whose usable lines carry more than one description text.
+
+    Lines are first counted per (code, description), so the grouping by code
+    sees one row per text. Text is compared exactly (case and trailing
+    spaces count); missing codes and descriptions are left out.
+    ``most_common`` is the text on most lines, ties going to the larger text.
+    """
+    per_text = (
+        clean.filter(F.col("StockCode").isNotNull() & F.col("Description").isNotNull())
+        .groupBy("StockCode", "Description")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    grouped = per_text.groupBy("StockCode").agg(
+        F.array_sort(F.collect_list("Description")).alias("variants"),
+        F.sum("n").alias("lines"),
+        F.max_by("Description", F.struct("n", F.col("Description"))).alias("most_common"),
+        F.max("n").alias("top_lines"),
+    )
+    return grouped.filter(F.array_size("variants") > 1).select(
+        "StockCode",
+        "variants",
+        F.array_size("variants").cast("int").alias("variant_count"),
+        "lines",
+        "most_common",
+        "top_lines",
+    )

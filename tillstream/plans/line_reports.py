@@ -181,3 +181,22 @@ SELECT CAST(try_strptime(date_text, ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%dT%H:%M:%S.%f'
 FROM invoices
 GROUP BY 1
 """
+
+
+def description_variants(spark, tables_dir):
+    """Stock codes whose usable lines carry more than one description text, for catalogue cleaning."""
+    return ops.description_variants(ops.clean_lines(_lines(spark, tables_dir)))
+
+
+DESCRIPTION_VARIANTS_SQL = "WITH " + USABLE_LINES_CTE + """,
+per_text AS (
+  SELECT StockCode, Description, count(*) AS n
+  FROM usable
+  WHERE StockCode IS NOT NULL AND Description IS NOT NULL
+  GROUP BY 1, 2)
+SELECT StockCode, list_sort(list(Description)) AS variants, CAST(count(*) AS INTEGER) AS variant_count,
+       sum(n) AS lines, arg_max(Description, (n, Description)) AS most_common, max(n) AS top_lines
+FROM per_text
+GROUP BY StockCode
+HAVING count(*) > 1
+"""

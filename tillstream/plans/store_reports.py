@@ -405,11 +405,6 @@ def customer_cohorts(spark, tables_dir):
     return reports.customer_cohorts(_store(spark, tables_dir))
 
 
-def description_variants(spark, tables_dir):
-    """Stock codes carrying more than one description text."""
-    return items.description_variants(_store(spark, tables_dir))
-
-
 CUSTOMER_COHORTS_SQL = """
 WITH per_month AS (
   SELECT CustomerID, CAST(date_trunc('month', timezone('UTC', InvoiceDate)) AS DATE) AS month,
@@ -426,16 +421,3 @@ SELECT c.cohort_month, c.months_since, s.customers AS cohort_size, c.customers,
        c.customers / s.customers AS retention
 FROM cells c JOIN cells s ON s.cohort_month = c.cohort_month AND s.months_since = 0
 """
-
-DESCRIPTION_VARIANTS_SQL = """
-WITH per_text AS (
-  SELECT it.StockCode AS StockCode, it.Description AS Description, count(*) AS n
-  FROM (SELECT unnest(Items) AS it FROM stored_invoices)
-  WHERE it.StockCode IS NOT NULL AND it.Description IS NOT NULL
-  GROUP BY 1, 2)
-SELECT StockCode, list_sort(list(Description)) AS variants, CAST(count(*) AS INTEGER) AS variant_count,
-       sum(n) AS lines, arg_max(Description, (n, Description)) AS most_common, max(n) AS top_lines
-FROM per_text
-GROUP BY StockCode
-HAVING count(*) > 1
-"""

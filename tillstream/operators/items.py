@@ -23,13 +23,16 @@ def invoice_items(store: DataFrame) -> DataFrame:
     )
 
 
-def _items(store: DataFrame) -> DataFrame:
-    return store.select("InvoiceNo", F.explode("Items").alias("item")).select("InvoiceNo", "item.*")
+def item_fields(store: DataFrame, fields: list[str]) -> DataFrame:
+    """One row per item with the named fields only; other nested fields are not read."""
+    zipped = F.arrays_zip(*[F.col("Items")[f].alias(f) for f in fields])
+    keys = [c for c in ("InvoiceNo", "CustomerID") if c in store.columns]
+    return store.select(*keys, F.explode(zipped).alias("item")).select(*keys, *[F.col("item")[f].alias(f) for f in fields])
 
 
 def product_sales(store: DataFrame) -> DataFrame:
     """Units, item lines, invoices and revenue per stock code."""
-    return _items(store).groupBy("StockCode").agg(
+    return item_fields(store, ["StockCode", "Quantity", "TotalPrice"]).groupBy("StockCode").agg(
         F.sum("Quantity").alias("units"),
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("InvoiceNo").alias("invoices"),
@@ -40,7 +43,7 @@ def product_sales(store: DataFrame) -> DataFrame:
 def returns_by_product(store: DataFrame) -> DataFrame:
     """Returned units and refunds per stock code, from items with a negative quantity."""
     return (
-        _items(store)
+        item_fields(store, ["StockCode", "Quantity", "TotalPrice"])
         .filter(F.col("Quantity") < 0)
         .groupBy("StockCode")
         .agg(

@@ -21,8 +21,12 @@ from tillstream.schema import ITEMS, MONEY_SQL
 
 
 def item_count(items: Column) -> Column:
-    """Number of items, 0 when the list is missing."""
-    return F.coalesce(F.array_size(items), F.lit(0)).cast("int")
+    """Number of items, 0 when the list is missing.
+
+    Counted on the quantities, one bigint per item, so that Parquet reads
+    that one nested field rather than every item's text.
+    """
+    return F.coalesce(F.array_size(items["Quantity"]), F.lit(0)).cast("int")
 
 
 def total_or_zero() -> Column:

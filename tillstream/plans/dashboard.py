@@ -35,8 +35,11 @@ SUMMARY_COLUMNS = ["ingest_seq", "InvoiceNo", "CustomerID", "Country", "InvoiceD
 
 
 def pages(store: DataFrame, narrow: DataFrame) -> dict[str, dict[str, DataFrame]]:
-    """Every report of every page, as lazy DataFrames."""
-    with_count = narrow  # carries ItemCount in place of the item list
+    """Every report of every page, as lazy DataFrames.
+
+    Reports that need no item lists read ``narrow``, the persisted summary
+    columns; the others read the store.
+    """
     return {
         "overview": {
             "kpis": reports.overview_kpis(store),
@@ -54,8 +57,8 @@ def pages(store: DataFrame, narrow: DataFrame) -> dict[str, dict[str, DataFrame]
         "analytics": {
             "summary": reports.invoice_summary(store),
             "histogram": reports.total_histogram(narrow),
-            "country_stats": reports.ranked_country_stats(with_count),
-            "country_shares": reports.country_shares(with_count),
+            "country_stats": reports.ranked_country_stats(narrow),
+            "country_shares": reports.country_shares(narrow),
         },
         "raw_data": {
             "countries": reports.distinct_countries(narrow),

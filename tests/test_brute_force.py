@@ -185,3 +185,26 @@ def test_resend_conflicts_equal_plain_python(spark, data_root, folder):
     parsed = msg.parse_messages(spark.read.parquet(path), with_digest=True)
     got = {r.InvoiceNo: (r.messages, r.contents) for r in msg.resend_conflicts(parsed).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_country_variants_equal_plain_python(spark, data_root, folder):
+    from collections import Counter
+
+    from tillstream.operators.reports import country_variants
+
+    path = os.path.join(data_root, folder, "stored_invoices.parquet")
+    countries = [c for c in pq.read_table(path, columns=["Country"]).column("Country").to_pylist() if c is not None]
+    groups = {}
+    for c in countries:
+        groups.setdefault(c.strip(" \t\n\r\f\v").lower(), Counter())[c] += 1
+    expected = {}
+    for norm, counts in groups.items():
+        if len(counts) > 1:
+            variants = sorted(counts)
+            top = max(variants, key=lambda v: (counts[v], [-ord(ch) for ch in v]))
+            total = sum(counts.values())
+            expected[norm] = (variants, total, total - counts[top])
+    got = {r.normalized: (r.variants, r.invoices, r.variant_invoices)
+           for r in country_variants(spark.read.parquet(path)).collect()}
+    assert got == expected

@@ -124,8 +124,14 @@ def strict_message(key, value):
         for it in items:
             if not isinstance(it, dict) or not all(strict_type(it.get(k), t) for k, t in ITEM.items()):
                 return (False,)
-    total = d.get("InvoiceTotal")
-    return (True, d["InvoiceNo"], d.get("CustomerID"), None if total is None else money(repr(total) if isinstance(total, float) else total))
+    def amount(v):
+        return None if v is None else money(repr(v) if isinstance(v, float) else v)
+
+    typed = None if items is None else tuple(
+        (it.get("StockCode"), it.get("Description"), it.get("Quantity"), amount(it.get("UnitPrice")), amount(it.get("TotalPrice")))
+        for it in items
+    )
+    return (True, d["InvoiceNo"], d.get("CustomerID"), amount(d.get("InvoiceTotal")), typed)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -156,7 +162,10 @@ def test_message_checks_equal_plain_python(spark, data_root, folder):
         want = expected[(r.partition, r.offset)]
         assert (not r.corrupt) == want[0], (r.partition, r.offset, r.reason)
         if want[0]:
-            assert (r.InvoiceNo, r.CustomerID, r.InvoiceTotal) == want[1:]
+            items = None if r.Items is None else tuple(
+                (i.StockCode, i.Description, i.Quantity, i.UnitPrice, i.TotalPrice) for i in r.Items
+            )
+            assert (r.InvoiceNo, r.CustomerID, r.InvoiceTotal, items) == want[1:]
 
 
 def content(d):

@@ -25,7 +25,7 @@ from tillstream.functions import json_types as J
 from tillstream.functions.dates import INVOICE_DATE_FORMATS, iso_text, parse_iso, parse_time
 from tillstream.operators.ordering import with_position
 from tillstream.operators.rows import keep
-from tillstream.schema import ITEM_FIELDS, MONEY_SQL
+from tillstream.schema import ITEM_FIELDS, ITEMS, MONEY_SQL
 
 INVOICE_COLUMNS = ["InvoiceNo", "CustomerID", "InvoiceDate", "Country", "Items", "InvoiceTotal", "received_at"]
 _ITEM_KINDS = {"StockCode": "string", "Description": "string", "Quantity": "integer", "UnitPrice": "number", "TotalPrice": "number"}
@@ -69,15 +69,7 @@ def _item_problems(x: Column, i: Column) -> Column:
     return F.when(f.isNull(), F.array(F.concat(where, F.lit(" not an object")))).otherwise(F.array(*checks))
 
 
-def _typed_item(x: Column) -> Column:
-    f = x["f"]
-    return F.struct(
-        J.as_string(f["StockCode"]).alias("StockCode"),
-        J.as_string(f["Description"]).alias("Description"),
-        J.as_long(f["Quantity"]).alias("Quantity"),
-        J.as_money(f["UnitPrice"]).alias("UnitPrice"),
-        J.as_money(f["TotalPrice"]).alias("TotalPrice"),
-    )
+TYPED_ITEMS = ITEMS.simpleString()
 
 
 def parse_messages(messages: DataFrame, with_digest: bool = False) -> DataFrame:
@@ -144,7 +136,9 @@ def parse_messages(messages: DataFrame, with_digest: bool = False) -> DataFrame:
         F.when(ok, J.as_long(F.col("_h.CustomerID"))).alias("CustomerID"),
         F.when(ok, J.as_string(F.col("_h.InvoiceDate"))).alias("InvoiceDate"),
         F.when(ok, J.as_string(F.col("_h.Country"))).alias("Country"),
-        F.when(ok, F.transform("_items", _typed_item)).alias("Items"),
+        # Field types are verified by now, so one cast in the JVM types the
+        # whole list; prices round half away from zero to 4 places.
+        F.when(ok, F.try_variant_get(F.col("_h.Items"), "$", TYPED_ITEMS)).alias("Items"),
         F.when(ok, J.as_money(F.col("_h.InvoiceTotal"))).alias("InvoiceTotal"),
         F.when(ok, J.as_string(F.col("_h.received_at"))).alias("received_at"),
     ]

@@ -44,6 +44,14 @@ def test_load_command_writes_the_store(spark, scratch, capsys):
     assert spark.read.parquet(f"{scratch}/out/rejects").count() == 1
 
 
+def test_load_command_can_write_missing_text_as_nan(spark, scratch, capsys):
+    source = write_export(scratch)
+    prepare.main([source, os.path.join(scratch, "out"), "--load", "--missing-text", "nan"])
+    assert "stored invoices: 6" in capsys.readouterr().out
+    store = {r.InvoiceNo: r for r in spark.read.parquet(f"{scratch}/out/store").collect()}
+    assert store["1007"].Country == "nan" and store["1005"].Items[0].Description == "nan"
+
+
 def test_submit_merge_stream_export_and_dashboard_commands(spark, sf001, scratch):
     folder = os.path.join(scratch, "docs")
     os.makedirs(folder)

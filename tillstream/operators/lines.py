@@ -37,8 +37,19 @@ def _typed(lines: DataFrame) -> DataFrame:
     )
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
-    """Usable lines, typed, with the unrounded line total. Text passes unchanged."""
+TEXT_COLUMNS = ("StockCode", "Description", "InvoiceDate", "Country")
+
+
+def clean_lines(lines: DataFrame, missing_text: str | None = None) -> DataFrame:
+    """Usable lines, typed, with the unrounded line total.
+
+    Text passes unchanged and missing text stays null, unless
+    ``missing_text`` is given (for example ``"nan"``, as spreadsheet
+    tools write it), which then fills missing stock codes, descriptions,
+    dates and countries.
+    """
+    if missing_text is not None:
+        lines = lines.fillna(missing_text, subset=list(TEXT_COLUMNS))
     t = _typed(lines)
     usable = keep(
         t, F.col("_has_keys") & F.col("_customer").isNotNull() & F.col("_quantity").isNotNull() & F.col("_price").isNotNull()
@@ -105,8 +116,8 @@ def nest_invoices(clean: DataFrame) -> DataFrame:
     )
 
 
-def prepare_invoices(lines: DataFrame) -> DataFrame:
-    return nest_invoices(clean_lines(lines))
+def prepare_invoices(lines: DataFrame, missing_text: str | None = None) -> DataFrame:
+    return nest_invoices(clean_lines(lines, missing_text))
 
 
 def profile_lines(lines: DataFrame) -> DataFrame:

@@ -42,9 +42,9 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_lines_table(spark, table_path(tables_dir, "retail_lines"))
 
 
-def checked_invoices(lines: DataFrame) -> DataFrame:
+def checked_invoices(lines: DataFrame, missing_text: str | None = None) -> DataFrame:
     """Prepared invoices with their first line number and validation errors."""
-    clean = ops.clean_lines(lines)
+    clean = ops.clean_lines(lines, missing_text)
     firsts = clean.groupBy("InvoiceNo").agg(F.min("line_no").alias("first_line_no"))
     return ops.invoice_problems(ops.nest_invoices(clean)).join(firsts, "InvoiceNo")
 
@@ -55,11 +55,17 @@ def load_lines_to_store(spark, tables_dir):
     return ops.store_rows(checked.filter(F.size("errors") == 0))
 
 
-def prepare(spark: SparkSession, lines: DataFrame, target: str, one_file_per_invoice: bool = False) -> dict:
+def prepare(
+    spark: SparkSession,
+    lines: DataFrame,
+    target: str,
+    one_file_per_invoice: bool = False,
+    missing_text: str | None = None,
+) -> dict:
     """Write documents and quarantined lines; return the profile of the export."""
     configure(spark)
     ops.line_rejects(lines).write.mode("overwrite").parquet(f"{target}/rejects")
-    invoices = ops.prepare_invoices(lines)
+    invoices = ops.prepare_invoices(lines, missing_text)
     if one_file_per_invoice:
         # A copy of the key as the folder name gives one small file per invoice;
         # meant for small exports, since each invoice becomes its own file.
@@ -72,11 +78,11 @@ def prepare(spark: SparkSession, lines: DataFrame, target: str, one_file_per_inv
     return profile.asDict()
 
 
-def load(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
+def load(spark: SparkSession, lines: DataFrame, target: str, missing_text: str | None = None) -> DataFrame:
     """Write quarantined lines, rejected invoices and the store; return the store."""
     configure(spark)
     ops.line_rejects(lines).write.mode("overwrite").parquet(f"{target}/rejects")
-    checked = checked_invoices(lines).persist()
+    checked = checked_invoices(lines, missing_text).persist()
     try:
         checked.filter(F.size("errors") > 0).select("InvoiceNo", "first_line_no", "errors").write.mode(
             "overwrite"
@@ -110,6 +116,7 @@ def main(argv=None) -> None:
     parser.add_argument("--one-file-per-invoice", action="store_true")
     parser.add_argument("--parquet", action="store_true", help="the export is a Parquet table with line_no")
     parser.add_argument("--missing-as-null", action="store_true", help="read NA, N/A, NULL and empty text as missing")
+    parser.add_argument("--missing-text", default=None, help="text to write for missing text fields, e.g. nan")
     args = parser.parse_args(argv)
     spark = build_session("prepare-invoices")
     if args.parquet:
@@ -117,9 +124,9 @@ def main(argv=None) -> None:
     else:
         lines = read_lines_csv(spark, args.source, na_tokens=NA_TOKENS if args.missing_as_null else None)
     if args.load:
-        print(f"stored invoices: {load(spark, lines, args.target).count()}")
+        print(f"stored invoices: {load(spark, lines, args.target, args.missing_text).count()}")
     else:
-        profile = prepare(spark, lines, args.target, args.one_file_per_invoice)
+        profile = prepare(spark, lines, args.target, args.one_file_per_invoice, args.missing_text)
         print(f"raw rows: {profile['raw_rows']}")
         print(f"columns: {', '.join(profile['column_names'])}")
         print(f"invoices kept: {profile['kept_invoices']}")

@@ -153,3 +153,19 @@ def test_quantiles_are_stored_totals_within_rank_error(spark, sf001):
         rank = sum(1 for t in totals if t <= r.value)
         assert (r.p - 0.01) * n <= rank <= (r.p + 0.01) * n
 
+
+
+def test_load_report_counts_the_first_files_in_path_order(spark, sf001):
+    import pyarrow.parquet as pq
+
+    from tillstream.operators import documents as docs
+
+    row = documents.load_report(spark, sf001, limit=25).first()
+    assert row.files == 25 and row.failed == row.files - row.succeeded
+    assert row.elapsed_seconds > 0 and abs(row.attempt_rate - row.files / row.elapsed_seconds) < 1e-9
+    paths = sorted(p for p in pq.read_table(f"{sf001}/invoice_files.parquet", columns=["path"]).column("path").to_pylist()
+                   if p.endswith(".json"))[:25]
+    files = spark.read.parquet(f"{sf001}/invoice_files.parquet").filter(F.col("path").isin(paths))
+    assert row.succeeded == docs.check_documents(files).filter("accepted").count()
+    everything = documents.load_report(spark, sf001).first()
+    assert everything.files == len([p for p in pq.read_table(f"{sf001}/invoice_files.parquet", columns=["path"]).column("path").to_pylist() if p.endswith(".json")])

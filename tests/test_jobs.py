@@ -169,3 +169,38 @@ def test_load_report_counts_the_first_files_in_path_order(spark, sf001):
     assert row.succeeded == docs.check_documents(files).filter("accepted").count()
     everything = documents.load_report(spark, sf001).first()
     assert everything.files == len([p for p in pq.read_table(f"{sf001}/invoice_files.parquet", columns=["path"]).column("path").to_pylist() if p.endswith(".json")])
+
+
+def test_a_missing_store_reads_as_empty_and_reports_give_zeros(spark, scratch):
+    from tillstream.operators import reports as R
+
+    store = read_store(spark, os.path.join(scratch, "no-store-yet"))
+    assert store.count() == 0
+    kpis = R.overview_kpis(store).first()
+    assert (kpis.TotalInvoices, kpis.TotalRevenue, kpis.TotalItems, kpis.UniqueCustomers, kpis.Countries) == (0, 0.0, 0, 0, 0)
+    assert R.total_histogram(store).count() == 0
+    assert R.selection_stats(store).first().max_total is None
+
+
+def test_export_quotes_text_with_commas_quotes_and_spaces(spark, scratch):
+    from decimal import Decimal as D
+
+    from tillstream.schema import STORE
+    from tillstream.sources.store import export_csv
+
+    # Made-up store rows whose text needs CSV quoting.
+    rows = [(1, 0, 'A"1', 7, None, 'Korea, Republic of ', None, D("1.5000"), None, None),
+            (2, 0, "A2", None, None, " padded", [], None, None, None)]
+    store = spark.createDataFrame(rows, STORE)
+    export_csv(reports_view(store), os.path.join(scratch, "quoted"))
+    (path,) = glob.glob(os.path.join(scratch, "quoted", "*.csv"))
+    with open(path, newline="", encoding="utf-8") as f:
+        got = list(csv.reader(f))
+    assert got[1][:5] == ['A"1', "7", "Korea, Republic of ", "1.5", "0"]
+    assert got[2][:5] == ["A2", "", " padded", "0.0", "0"]
+
+
+def reports_view(store):
+    from tillstream.operators import reports as R
+
+    return R.raw_selection(store, None, None, None)

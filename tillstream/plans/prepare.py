@@ -100,9 +100,9 @@ def load(spark: SparkSession, lines: DataFrame, target: str, missing_text: str |
             F.current_timestamp().alias("received_at"),
             F.lit(None).cast("timestamp").alias("inserted_at"),
         )
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in STORE.fields]).write.mode("overwrite").parquet(
-            f"{target}/store"
-        )
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in STORE.fields]).sortWithinPartitions(
+            "InvoiceNo"
+        ).write.mode("overwrite").parquet(f"{target}/store")
     finally:
         checked.unpersist()
     return spark.read.parquet(f"{target}/store")

@@ -36,8 +36,12 @@ def read_store(spark: SparkSession, path: str, fmt: str = "parquet", **options)
 
 
 def append_store(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append one batch of store rows as folder ``batch_id=N``; a retry rewrites the same folder."""
-    write_batch(df, path, batch_id)
+    """Append one batch of store rows as folder ``batch_id=N``; a retry rewrites the same folder.
+
+    Rows are sorted by invoice number within each file, so that Parquet
+    row-group statistics let a lookup by number skip most of the store.
+    """
+    write_batch(df.sortWithinPartitions("InvoiceNo"), path, batch_id)
 
 
 def export_csv(df: DataFrame, path: str) -> None:

@@ -83,3 +83,16 @@ def test_submit_merge_stream_export_and_dashboard_commands(spark, sf001, scratch
     assert glob.glob(f"{scratch}/csv/*.csv")
     dashboard.main([store, os.path.join(scratch, "dashboard")])
     assert os.path.isdir(f"{scratch}/dashboard/overview/kpis")
+
+
+def test_prepared_documents_can_be_submitted(spark, scratch):
+    source = write_export(scratch)
+    prepare.main([source, os.path.join(scratch, "prepared")])
+    documents.main([os.path.join(scratch, "prepared", "invoices"), os.path.join(scratch, "submitted"), "--json-lines"])
+    receipts = spark.read.parquet(f"{scratch}/submitted/receipts")
+    status = {r.InvoiceNo: r.status for r in receipts.filter(F.col("status") == "accepted").collect()}
+    # 1005 lacks a description and 1007 a country: both are rejected by the check.
+    assert sorted(status) == ["1001", "1002", "1006", "C1003"]
+    assert receipts.count() == 6
+    published = spark.read.parquet(f"{scratch}/submitted/messages")
+    assert sorted(m.key.decode() for m in published.collect()) == ["1001", "1002", "1006", "C1003"]

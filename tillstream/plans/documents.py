@@ -21,7 +21,7 @@ from tillstream.operators import documents as docs
 from tillstream.operators.rows import keep, spread
 from tillstream.schema import INVOICE_FIELDS, ITEM_FIELDS
 from tillstream.session import build_session, configure, new_work_dir
-from tillstream.sources.documents import read_invoice_files
+from tillstream.sources.documents import read_invoice_files, read_invoice_lines
 from tillstream.sources.messages import publish_messages
 from tillstream.tables import read_table
 
@@ -126,9 +126,11 @@ def main(argv=None) -> None:
     parser.add_argument("source", help="folder of invoice documents")
     parser.add_argument("target", help="folder for published messages and the receipt log")
     parser.add_argument("--topic", default=docs.DEFAULT_TOPIC)
+    parser.add_argument("--json-lines", action="store_true", help="the folder holds JSON Lines files, one document per line")
     args = parser.parse_args(argv)
     spark = build_session("submit-invoice-files")
-    log = submit(spark, read_invoice_files(spark, args.source), args.target, args.topic)
+    files = read_invoice_lines(spark, args.source) if args.json_lines else read_invoice_files(spark, args.source)
+    log = submit(spark, files, args.target, args.topic)
     row = log.agg(F.count(F.lit(1)).alias("files"), F.count_if(F.col("status") == "rejected").alias("rejected")).first()
     print(f"files checked: {row['files']}, rejected: {row['rejected']}")
 

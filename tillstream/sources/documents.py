@@ -32,6 +32,20 @@ def read_invoice_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
+    """JSON Lines files below ``path``, one document per non-empty line.
+
+    ``path`` is the file's relative path with the line's id appended
+    (``invoices/part-0.json#12``); files are split across tasks as usual.
+    """
+    raw = spark.read.option("recursiveFileLookup", True).text(path)
+    return raw.filter(F.length(F.trim("value")) > 0).select(
+        F.concat(_relative(path), F.lit("#"), F.monotonically_increasing_id().cast("string")).alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("content"),
+    )
+
+
 def stream_invoice_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same rows as a file stream, oldest files first."""
     reader = spark.readStream.option("recursiveFileLookup", True).option("latestFirst", False)

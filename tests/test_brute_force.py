@@ -217,3 +217,39 @@ def test_country_variants_equal_plain_python(spark, data_root, folder):
     got = {r.normalized: (r.variants, r.invoices, r.variant_invoices)
            for r in country_variants(spark.read.parquet(path)).collect()}
     assert got == expected
+
+
+def test_arrival_delay_profile_matches_exact_delays(spark, sf001):
+    import datetime as dt
+
+    path = os.path.join(sf001, "invoice_messages.parquet")
+    firsts = {}
+    for r in sorted(pq.read_table(path).to_pylist(), key=lambda r: (r["partition"], r["offset"])):
+        if strict_message(r["key"], r["value"])[0]:
+            d = strict_json(r["value"].decode("utf-8"))
+            firsts.setdefault(d["InvoiceNo"], d)
+
+    def when(text, formats):
+        for f in formats:
+            try:
+                return dt.datetime.strptime(text, f)
+            except (TypeError, ValueError):
+                continue
+        return None
+
+    iso = ["%Y-%m-%dT%H:%M:%S.%f", "%Y-%m-%dT%H:%M:%S", "%Y-%m-%d %H:%M:%S.%f", "%Y-%m-%d %H:%M:%S"]
+    by_month = {}
+    for d in firsts.values():
+        date, arrived = when(d.get("InvoiceDate"), [*iso, "%m/%d/%Y %H:%M"]), when(d.get("received_at"), iso)
+        if date and arrived:
+            by_month.setdefault(arrived.date().replace(day=1), []).append((arrived - date).total_seconds() / 86400)
+    rows = {r.month: r for r in msg.arrival_delay_profile(msg.parse_messages(spark.read.parquet(path))).collect()}
+    assert set(rows) == set(by_month)
+    for month, delays in by_month.items():
+        r, n = rows[month], len(delays)
+        assert r.invoices == n and abs(r.max_days - max(delays)) < 1e-9
+        assert r.over_30_days == sum(1 for x in delays if x > 30)
+        for p, value in ((0.5, r.p50_days), (0.9, r.p90_days), (0.99, r.p99_days)):
+            assert any(abs(value - x) < 1e-9 for x in delays)
+            rank = sum(1 for x in delays if x <= value + 1e-12)
+            assert rank >= p * n - 1 and rank <= p * n + 1 + n * 1e-4

@@ -347,3 +347,33 @@ def merge_new(store: DataFrame, parsed: DataFrame, batch_id: int | None = None)
         *INVOICE_COLUMNS,
         F.lit(None).cast("timestamp").alias("inserted_at"),
     )
+
+
+def arrival_delay_profile(parsed: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """How long invoices take to arrive, per calendar month of arrival.
+
+    Each invoice number counts once, at its first valid message. The delay
+    is the arrival time minus the invoice date, in days; rows where either
+    time does not parse are left out. Quantiles are approximate (rank error
+    about 1/``accuracy``) and are delays that occur.
+    """
+    firsts = typed_for_store(first_arrivals(valid_messages(parsed), keep=["partition", "offset", "InvoiceDate", "received_at"]))
+    delay = (F.unix_micros("received_at") - F.unix_micros("InvoiceDate")) / F.lit(86_400_000_000.0)
+    dated = firsts.filter(F.col("InvoiceDate").isNotNull() & F.col("received_at").isNotNull()).select(
+        F.trunc(F.to_date("received_at"), "month").alias("month"), delay.alias("delay_days")
+    )
+    q = F.percentile_approx("delay_days", [0.5, 0.9, 0.99], accuracy)
+    return dated.groupBy("month").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        q.alias("_q"),
+        F.max("delay_days").alias("max_days"),
+        F.count_if(F.col("delay_days") > 30).alias("over_30_days"),
+    ).select(
+        "month",
+        "invoices",
+        F.col("_q")[0].alias("p50_days"),
+        F.col("_q")[1].alias("p90_days"),
+        F.col("_q")[2].alias("p99_days"),
+        "max_days",
+        "over_30_days",
+    )

@@ -76,7 +76,7 @@ def refresh(spark: SparkSession, store: DataFrame, target: str, threads: int = 4
         def write(job):
             page, name, df = job
             path = f"{target}/{page}/{name}"
-            df.write.mode("overwrite").parquet(path)
+            df.write.mode("errorifexists").parquet(path)
             return page, name, spark.read.parquet(path).count()
 
         with ThreadPoolExecutor(max_workers=threads) as pool:

@@ -91,7 +91,7 @@ def submit(
     try:
         publish_messages(to_messages(keep(checked, "accepted"), topic), f"{target}/messages", fmt, **options)
         receipts = docs.submission_status(checked).join(checked.select("path", "errors"), "path")
-        receipts.write.mode("overwrite").parquet(f"{target}/receipts")
+        receipts.write.mode("errorifexists").parquet(f"{target}/receipts")
     finally:
         checked.unpersist()
     return spark.read.parquet(f"{target}/receipts")

@@ -64,12 +64,12 @@ def prepare(
 ) -> dict:
     """Write documents and quarantined lines; return the profile of the export."""
     configure(spark)
-    ops.line_rejects(lines).write.mode("overwrite").parquet(f"{target}/rejects")
+    ops.line_rejects(lines).write.mode("errorifexists").parquet(f"{target}/rejects")
     invoices = ops.prepare_invoices(lines, missing_text)
     if one_file_per_invoice:
         # A copy of the key as the folder name gives one small file per invoice;
         # meant for small exports, since each invoice becomes its own file.
-        invoices.withColumn("invoice", F.col("InvoiceNo")).repartition("invoice").write.mode("overwrite").option(
+        invoices.withColumn("invoice", F.col("InvoiceNo")).repartition("invoice").write.mode("errorifexists").option(
             "ignoreNullFields", False
         ).partitionBy("invoice").json(f"{target}/invoices")
     else:
@@ -81,7 +81,7 @@ def prepare(
 def load(spark: SparkSession, lines: DataFrame, target: str, missing_text: str | None = None) -> DataFrame:
     """Write quarantined lines, rejected invoices and the store; return the store."""
     configure(spark)
-    ops.line_rejects(lines).write.mode("overwrite").parquet(f"{target}/rejects")
+    ops.line_rejects(lines).write.mode("errorifexists").parquet(f"{target}/rejects")
     checked = checked_invoices(lines, missing_text).persist()
     try:
         checked.filter(F.size("errors") > 0).select("InvoiceNo", "first_line_no", "errors").write.mode(
@@ -102,7 +102,7 @@ def load(spark: SparkSession, lines: DataFrame, target: str, missing_text: str |
         )
         rows.select(*[F.col(f.name).cast(f.dataType) for f in STORE.fields]).sortWithinPartitions(
             "InvoiceNo"
-        ).write.mode("overwrite").parquet(f"{target}/store")
+        ).write.mode("errorifexists").parquet(f"{target}/store")
     finally:
         checked.unpersist()
     return spark.read.parquet(f"{target}/store")

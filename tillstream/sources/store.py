@@ -48,11 +48,11 @@ def export_csv(df: DataFrame, path: str) -> None:
     """A CSV with one header line: quotes doubled, text untrimmed, no index column.
 
     The rows are written by the executors as one file; an empty input still
-    gets its header line.
+    gets its header line. An existing ``path`` is never replaced.
     """
     (
         df.coalesce(1)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("quoteAll", False)
@@ -66,6 +66,7 @@ def export_csv(df: DataFrame, path: str) -> None:
 def write_invoice_json(df: DataFrame, path: str) -> None:
     """Invoice documents as UTF-8 JSON Lines, one invoice per line, nulls kept.
 
-    Spark writes JSON with non-ASCII characters unescaped.
+    Spark writes JSON with non-ASCII characters unescaped. An existing
+    ``path`` is never replaced.
     """
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    df.write.mode("errorifexists").option("ignoreNullFields", False).json(path)

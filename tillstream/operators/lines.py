@@ -86,17 +86,21 @@ def invoice_headers(clean: DataFrame) -> DataFrame:
     ).select("InvoiceNo", "first_line_no", "h.CustomerID", "h.InvoiceDate", "h.Country")
 
 
-def nest_invoices(clean: DataFrame) -> DataFrame:
+def nest_invoices(clean: DataFrame, with_first_line: bool = False) -> DataFrame:
     """One invoice document per invoice number: header, ordered items, exact total.
 
-    The date stays raw text, as in the export; repeated lines stay.
+    The date stays raw text, as in the export; repeated lines stay. With
+    ``with_first_line``, the invoice's first line number is kept too, from
+    the same aggregation.
     """
     item = F.struct("line_no", "StockCode", "Description", "Quantity", "UnitPrice", "TotalPrice")
     grouped = clean.groupBy("InvoiceNo").agg(
         F.min_by(F.struct("CustomerID", "InvoiceDate", "Country"), "line_no").alias("h"),
         F.array_sort(F.collect_list(item)).alias("_items"),
         F.sum("TotalPrice").alias("_total"),
+        F.min("line_no").alias("first_line_no"),
     )
+    extra = ["first_line_no"] if with_first_line else []
     return grouped.select(
         "InvoiceNo",
         "h.CustomerID",
@@ -113,6 +117,7 @@ def nest_invoices(clean: DataFrame) -> DataFrame:
             ),
         ).alias("Items"),
         F.col("_total").try_cast(MONEY_SQL).alias("InvoiceTotal"),
+        *extra,
     )
 
 

@@ -44,9 +44,7 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def checked_invoices(lines: DataFrame, missing_text: str | None = None) -> DataFrame:
     """Prepared invoices with their first line number and validation errors."""
-    clean = ops.clean_lines(lines, missing_text)
-    firsts = clean.groupBy("InvoiceNo").agg(F.min("line_no").alias("first_line_no"))
-    return ops.invoice_problems(ops.nest_invoices(clean)).join(firsts, "InvoiceNo")
+    return ops.invoice_problems(ops.nest_invoices(ops.clean_lines(lines, missing_text), with_first_line=True))
 
 
 def load_lines_to_store(spark, tables_dir):

@@ -103,3 +103,13 @@ def test_repeated_lines_and_header_conflicts(spark, scratch):
     conflicts = {r.InvoiceNo: r for r in ops.header_conflicts(ops.clean_lines(lines)).collect()}
     assert set(conflicts) == {"1001"}
     assert (conflicts["1001"].customer_values, conflicts["1001"].date_values, conflicts["1001"].country_values) == (2, 2, 2)
+
+
+def test_missing_value_tokens_can_be_read_as_null(spark, scratch):
+    from tillstream.sources.lines import NA_TOKENS
+
+    text = EXPORT.splitlines()[0] + "\n2001,N/A,NA,1,1/1/2020 0:00,1.00,9,NULL\n"
+    plain = read_lines_csv(spark, write_export(scratch, text)).first()
+    assert (plain.StockCode, plain.Description, plain.Country) == ("N/A", "NA", "NULL")
+    nulls = read_lines_csv(spark, write_export(scratch, text), na_tokens=NA_TOKENS).first()
+    assert (nulls.StockCode, nulls.Description, nulls.Country) == (None, None, None)

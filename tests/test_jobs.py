@@ -204,3 +204,16 @@ def reports_view(store):
     from tillstream.operators import reports as R
 
     return R.raw_selection(store, None, None, None)
+
+
+def test_edge_cases_of_counters_lookups_and_previews(spark, sf001):
+    from tillstream.plans import messages as M
+
+    late = M.stats_since(spark, sf001, since="2100-01-01 00:00:00").first()
+    assert (late.total_invoices_sent, late.total_revenue, late.errors) == (0, 0.0, 0)
+    assert store_reports.lookup_invoice(spark, sf001, invoice_no="no such invoice").count() == 0
+    assert store_reports.lookup_invoice(spark, sf001, invoice_no=" 5400001").count() == 0
+    everything = line_reports.preview_lines(spark, sf001, n=0)
+    positions = [r.position for r in everything.orderBy("position").select("position").collect()]
+    assert positions == list(range(1, len(positions) + 1))
+    assert len(positions) == spark.read.parquet(f"{sf001}/retail_lines.parquet").count()

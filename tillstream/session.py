@@ -44,15 +44,13 @@ def build_session(app_name: str = "tillstream", master: str | None = None) -> Sp
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, without a trailing slash."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before running this job"
-        )
-    return root.rstrip("/")
+    """The folder for intermediate data, without a trailing slash.
+
+    ``spark.checkpoint.dir`` names it; where that is unset, a folder in the
+    session's warehouse, which all executors share as well.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints").rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

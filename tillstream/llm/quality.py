@@ -21,7 +21,7 @@ from tillstream.tables import read_table
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 500
 
 
 def _bytes(chars: str) -> np.ndarray:
@@ -145,27 +145,14 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int
 
     The sample only steers the order; what the cascade keeps is the same in any order.
     """
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group in text_groups(batch.column(0)):
-                for i, rule in enumerate(rules):
-                    fresh = TextGroup(0, group.data, group.offsets)
-                    began = time.perf_counter()
-                    rejected = int(rule(fresh).sum())
-                    spent = time.perf_counter() - began
-                    yield pa.RecordBatch.from_pydict({"rule": [i], "rejected": [rejected], "seconds": [spent]})
-
-    found = (
-        docs.select(F.col("text").cast("string"))
-        .limit(sample_rows)
-        .mapInArrow(measure, "rule long, rejected long, seconds double")
-        .groupBy("rule")
-        .agg(F.sum("rejected").alias("rejected"), F.sum("seconds").alias("seconds"))
-        .collect()
-    )
-    worth = {r.rule: r.rejected / max(r.seconds, 1e-9) for r in found}
-    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -worth.get(i, 0.0))]
+    sample = [row[0] for row in docs.select(F.col("text").cast("string")).take(sample_rows)]
+    worth = dict.fromkeys(range(len(rules)), 0.0)
+    for i, rule in enumerate(rules):
+        groups = list(text_groups(pa.array(sample, pa.string())))
+        began = time.perf_counter()
+        rejected = sum(int(rule(group).sum()) for group in groups)
+        worth[i] = rejected / max(time.perf_counter() - began, 1e-9)
+    return [rules[i] for i in sorted(worth, key=lambda i: -worth[i])]
 
 
 QUALITY_SCHEMA = (

@@ -98,7 +98,7 @@ def _triple_vectors(words: list[str]) -> np.ndarray:
     return vectors
 
 
-def _train_machine(features: np.ndarray, labels: np.ndarray, costs: np.ndarray, epochs: int = 30) -> np.ndarray:
+def _train_machine(features: np.ndarray, labels: np.ndarray, costs: np.ndarray, epochs: int = 15) -> np.ndarray:
     """Linear support vector machine by dual coordinate descent; the last feature is the constant."""
     rng = np.random.default_rng(7)
     weights, alpha = np.zeros(features.shape[1]), np.zeros(len(features))
@@ -178,7 +178,7 @@ def train_insult_model(toxic: list[str], others: list[str]) -> InsultModel:
         features = word_scores(_as_group(examples), vectors) @ whiten
         features = np.concatenate([features, np.ones((len(features), 1))], axis=1)
         labels = np.repeat([1.0, -1.0], [len(positive), len(counter)])
-        costs = np.full(len(labels), 100.0)
+        costs = np.full(len(labels), 10.0)
         machine = _train_machine(features, labels, costs)
         weights = (vectors @ (whiten @ machine[:-1])).astype(np.float32)
         # The words of clean texts that score highest become counterexamples, and each toxic text shows its worst word.
@@ -191,13 +191,13 @@ def train_insult_model(toxic: list[str], others: list[str]) -> InsultModel:
 
 
 def _best_line(toxic: np.ndarray, others: np.ndarray) -> tuple[float, float]:
-    """The score with the fewest mistakes on either side, a false alarm counting three times, and the slope there."""
+    """The score with the fewest mistakes on either side, a false alarm counting double, and the slope there."""
     toxic, others = np.sort(toxic), np.sort(others)
     cuts = np.unique(np.concatenate([toxic, others]))
     cuts = (cuts[1:] + cuts[:-1])[np.isfinite(cuts[:-1])] / 2 if len(cuts) > 1 else cuts
     missed = np.searchsorted(toxic, cuts)
     alarms = len(others) - np.searchsorted(others, cuts)
-    mistakes = missed + 3 * alarms
+    mistakes = missed + 2 * alarms
     best = cuts[mistakes == mistakes.min()]
     return float(np.median(best)), 3.0
 

@@ -32,7 +32,9 @@ MIN_SIMILARITY_PERCENT = 75
 HALF = 6
 SKETCH = 128
 FOLLOWERS = 32
-LEAST_ESTIMATE = 0.58
+LEAST_ESTIMATE = 0.6
+SURE_ESTIMATE = 870
+LIKELIEST = 4
 
 _SEEDS = np.random.default_rng(10).integers(1, 1 << 63, 2 * HALF, dtype=np.uint64)
 _EMPTY_SLOT = 0
@@ -103,6 +105,39 @@ def _table_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=["key", "id", "sketch"])
 
 
+def _thin_out(pairs: np.ndarray) -> np.ndarray:
+    """Leaves out pairs that cannot change the groups, from rows of id, id and estimate.
+
+    Pairs far above the limit join their documents first, each only where it
+    joins something new. Of the others, those inside a group so formed say
+    nothing, and between two such groups the ``LIKELIEST`` are enough.
+    """
+    pairs = pairs[np.argsort(-pairs[:, 2], kind="stable")]
+    ids, ends = np.unique(pairs[:, :2], return_inverse=True)
+    ends = ends.reshape(-1, 2)
+    root = list(range(len(ids)))
+
+    def top(i: int) -> int:
+        while root[i] != i:
+            root[i] = root[root[i]]
+            i = root[i]
+        return i
+
+    sure = int((pairs[:, 2] >= SURE_ESTIMATE).sum())
+    joining = []
+    for at, (a, b) in enumerate(ends[:sure].tolist()):
+        a, b = top(a), top(b)
+        if a != b:
+            root[max(a, b)] = min(a, b)
+            joining.append(at)
+    groups = np.sort(np.array([top(i) for i in range(len(ids))], dtype=np.int64)[ends[sure:]], axis=1)
+    apart = np.flatnonzero(groups[:, 0] != groups[:, 1])
+    order = apart[np.lexsort((apart, groups[apart, 1], groups[apart, 0]))]
+    codes = groups[order, 0] * len(ids) + groups[order, 1]
+    place = np.arange(len(order)) - np.searchsorted(codes, codes)
+    return pairs[np.concatenate([np.array(joining, dtype=np.int64), sure + order[place < LIKELIEST]])]
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Likely pairs among rows that lie close together in the order of key and sketch."""
     keys, ids, sketches = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, SKETCH), np.uint8)
@@ -123,7 +158,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 good = share >= LEAST_ESTIMATE
                 pair = np.sort(np.stack([ids[part[good]], ids[part[good] + step]], axis=1), axis=1)
                 found.append(np.column_stack([pair, (share[good] * 1000).astype(np.int64)]))
-        pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 3), np.int64)
+        pairs = _thin_out(np.unique(np.concatenate(found), axis=0)) if found else np.zeros((0, 3), np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs.T.copy()], names=["a", "b", "estimate"])
 
 

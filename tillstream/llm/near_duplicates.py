@@ -11,8 +11,8 @@ Within a table, documents that share a key are sorted by a sketch of their
 shingles, turned differently for each table, and each is held against the ones
 that follow it. So a key that very many documents share costs as much per
 document as a rare one and is dealt out over many tasks. Candidates are then
-confirmed on the full shingle sets: first the best one of each document, and
-after joining up what is linked, those that could still join two groups.
+confirmed on the full shingle sets: first those that look like close copies,
+and after joining these up, those that could still join two groups.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ MIN_SIMILARITY_PERCENT = 75
 HALF = 6
 SKETCH = 128
 FOLLOWERS = 32
-LEAST_ESTIMATE = 0.6
+LEAST_ESTIMATE = 600
 SURE_ESTIMATE = 870
 LIKELIEST = 4
 
@@ -91,31 +91,32 @@ def _table_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         halves = np.array(batch.column("halves").flatten(), dtype=np.int64).astype(np.uint64).reshape(-1, 2 * HALF)
         shared = batch.column("shared").to_numpy(zero_copy_only=False)
         sketches = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
-        rows, keys, turned = [], [], []
+        rows, keys, turned, first = [], [], [], []
         for left in range(HALF):
             for right in range(HALF, 2 * HALF):
                 at = np.flatnonzero((shared >> left) & (shared >> right) & 1)
                 table = np.uint64(left * 2 * HALF + right + 1)
                 rows.append(at)
+                first.append(np.full(len(at), right == left + HALF))
                 keys.append(mix(mix(halves[at, left] + table) + halves[at, right]).view(np.int64))
                 turned.append(np.roll(sketches[at], -int(table * np.uint64(37) % np.uint64(SKETCH)), axis=1))
         rows, turned = np.concatenate(rows), np.concatenate(turned)
         sketch = pa.FixedSizeBinaryArray.from_buffers(pa.binary(SKETCH), len(rows), [None, pa.py_buffer(turned.tobytes())])
         columns = [pa.array(np.concatenate(keys)), batch.column("id").take(pa.array(rows)), sketch.cast(pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, names=["key", "id", "sketch"])
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate(first))], names=["key", "id", "sketch", "first"])
 
 
 def _thin_out(pairs: np.ndarray) -> np.ndarray:
-    """Leaves out pairs that cannot change the groups, from rows of id, id and estimate.
+    """Leaves out pairs that cannot change the groups; rows hold two ids, their groups and the estimate.
 
-    Pairs far above the limit join their documents first, each only where it
+    Pairs far above the limit join their groups first, each only where it
     joins something new. Of the others, those inside a group so formed say
     nothing, and between two such groups the ``LIKELIEST`` are enough.
     """
-    pairs = pairs[np.argsort(-pairs[:, 2], kind="stable")]
-    ids, ends = np.unique(pairs[:, :2], return_inverse=True)
+    pairs = pairs[np.argsort(-pairs[:, 4], kind="stable")]
+    names, ends = np.unique(pairs[:, 2:4], return_inverse=True)
     ends = ends.reshape(-1, 2)
-    root = list(range(len(ids)))
+    root = list(range(len(names)))
 
     def top(i: int) -> int:
         while root[i] != i:
@@ -123,43 +124,48 @@ def _thin_out(pairs: np.ndarray) -> np.ndarray:
             i = root[i]
         return i
 
-    sure = int((pairs[:, 2] >= SURE_ESTIMATE).sum())
+    sure = int((pairs[:, 4] >= SURE_ESTIMATE).sum())
     joining = []
     for at, (a, b) in enumerate(ends[:sure].tolist()):
         a, b = top(a), top(b)
         if a != b:
             root[max(a, b)] = min(a, b)
             joining.append(at)
-    groups = np.sort(np.array([top(i) for i in range(len(ids))], dtype=np.int64)[ends[sure:]], axis=1)
+    groups = np.sort(np.array([top(i) for i in range(len(names))], dtype=np.int64)[ends[sure:]], axis=1)
     apart = np.flatnonzero(groups[:, 0] != groups[:, 1])
     order = apart[np.lexsort((apart, groups[apart, 1], groups[apart, 0]))]
-    codes = groups[order, 0] * len(ids) + groups[order, 1]
+    codes = groups[order, 0] * len(names) + groups[order, 1]
     place = np.arange(len(order)) - np.searchsorted(codes, codes)
     return pairs[np.concatenate([np.array(joining, dtype=np.int64), sure + order[place < LIKELIEST]])]
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs among rows that lie close together in the order of key and sketch."""
-    keys, ids, sketches = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, SKETCH), np.uint8)
-    for batch in batches:
-        keys = np.concatenate([keys[-FOLLOWERS:], batch.column("key").to_numpy()])
-        ids = np.concatenate([ids[-FOLLOWERS:], batch.column("id").to_numpy()])
-        new = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
-        sketches = np.concatenate([sketches[-FOLLOWERS:], new])
-        found = []
-        for step in range(1, min(FOLLOWERS, len(keys) - 1) + 1):
-            at = np.flatnonzero((keys[step:] == keys[:-step]) & (ids[step:] != ids[:-step]))
-            if not len(at):
-                break
-            for part in np.array_split(at, len(at) // 8192 + 1):
-                a, b = sketches[part], sketches[part + step]
-                same = ((a == b) & (a != _EMPTY_SLOT)).sum(axis=1)
-                share = same / np.maximum(((a != _EMPTY_SLOT) | (b != _EMPTY_SLOT)).sum(axis=1), 1)
-                good = share >= LEAST_ESTIMATE
-                pair = np.sort(np.stack([ids[part[good]], ids[part[good] + step]], axis=1), axis=1)
-                found.append(np.column_stack([pair, (share[good] * 1000).astype(np.int64)]))
-        pairs = _thin_out(np.unique(np.concatenate(found), axis=0)) if found else np.zeros((0, 3), np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs.T.copy()], names=["a", "b", "estimate"])
+def _likely_pairs(rows: DataFrame, least: int) -> DataFrame:
+    """Pairs of different groups with an estimate of ``least`` or more, among rows close together in the order of key and sketch."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((0, 3), np.int64)
+        sketches = np.zeros((0, SKETCH), np.uint8)
+        for batch in batches:
+            new = np.column_stack([batch.column(name).to_numpy() for name in ("key", "id", "group")])
+            held = np.concatenate([held[-FOLLOWERS:], new])
+            own = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
+            sketches = np.concatenate([sketches[-FOLLOWERS:], own])
+            found = [np.zeros((0, 5), np.int64)]
+            for step in range(1, min(FOLLOWERS, len(held) - 1) + 1):
+                near, far = held[:-step], held[step:]
+                at = np.flatnonzero((near[:, 0] == far[:, 0]) & (near[:, 2] != far[:, 2]))
+                for part in np.array_split(at, len(at) // 8192 + 1):
+                    a, b = sketches[part], sketches[part + step]
+                    same = ((a == b) & (a != _EMPTY_SLOT)).sum(axis=1)
+                    share = 1000 * same // np.maximum(((a != _EMPTY_SLOT) | (b != _EMPTY_SLOT)).sum(axis=1), 1)
+                    good = part[share >= least]
+                    found.append(np.column_stack([near[good, 1], far[good, 1], near[good, 2], far[good, 2], share[share >= least]]))
+            pairs = np.unique(np.concatenate(found), axis=0)
+            pairs = np.sort(_thin_out(pairs)[:, :2], axis=1) if len(pairs) else pairs[:, :2]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs.T.copy()], names=["a", "b"])
+
+    ordered = rows.select("key", "id", "group", "sketch").repartitionByRange("key", "sketch").sortWithinPartitions("key", "sketch", "id")
+    return ordered.mapInArrow(search, "a long, b long").distinct()
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,10 +188,15 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirm(pairs: DataFrame, docs: DataFrame, tables: Tables) -> DataFrame:
+    """Links among the pairs, decided on the full shingle sets of just the documents that occur in them."""
+    pairs = tables.keep(pairs)
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = docs.join(ends, docs["doc_id"] == ends["id"], "left_semi").dropDuplicates(["doc_id"])
+    sets = tables.keep(wanted.mapInArrow(_shingle_sets, "id long, shingles binary"))
     left = pairs.join(sets.withColumnsRenamed({"id": "a", "shingles": "left"}), "a")
     both = left.join(sets.withColumnsRenamed({"id": "b", "shingles": "right"}), "b")
-    return both.mapInArrow(_confirmed, "a long, b long")
+    return tables.keep(both.mapInArrow(_confirmed, "a long, b long"))
 
 
 def connected_components(links: DataFrame, tables: Tables) -> DataFrame:
@@ -236,27 +247,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shared = halves.join(repeated, ["place", "half"], "left_semi").groupBy("id").agg(F.expr("bit_or(shiftleft(1L, place))").alias("shared"))
     left, right = (1 << HALF) - 1, ((1 << HALF) - 1) << HALF
     shared = shared.filter((F.col("shared").bitwiseAND(left) != 0) & (F.col("shared").bitwiseAND(right) != 0))
-    rows = tables.keep(classes.join(shared, "id").select("id", "halves", "sketch", "shared").mapInArrow(_table_rows, "key long, id long, sketch binary"))
-
-    ordered = rows.repartitionByRange("key", "sketch").sortWithinPartitions("key", "sketch", "id")
-    pairs = ordered.mapInArrow(_neighbours, "a long, b long, estimate long")
-    pairs = tables.keep(pairs.groupBy("a", "b").agg(F.max("estimate").alias("estimate")))
-
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = docs.join(ends, docs["doc_id"] == ends["id"], "left_semi").dropDuplicates(["doc_id"])
-    sets = tables.keep(wanted.mapInArrow(_shingle_sets, "id long, shingles binary"))
-
-    sides = pairs.select("a", "b", "estimate").union(pairs.select("b", "a", "estimate"))
-    best = sides.groupBy("a").agg(F.max(F.struct("estimate", -F.col("b"))).alias("best")).select("a", (-F.col("best")["col2"]).alias("b"))
-    best = best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = tables.keep(_confirm(best, sets))
-    groups = connected_components(links, tables)
-
-    # What could still join two groups, or a document and a group.
-    rest = pairs.join(groups.toDF("a", "ca"), "a", "left").join(groups.toDF("b", "cb"), "b", "left")
-    rest = rest.filter(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b").join(best, ["a", "b"], "left_anti")
-    found = _confirm(rest, sets)
-    groups = connected_components(tables.keep(found.union(groups.toDF("a", "b"))), tables)
+    rows = tables.keep(classes.join(shared, "id").select("id", "halves", "sketch", "shared").mapInArrow(_table_rows, "key long, id long, sketch binary, first boolean"))
+
+    # Close copies come together by a few tables; then all tables show what could still join two groups.
+    sure = _confirm(_likely_pairs(rows.filter("first").withColumn("group", F.col("id")), SURE_ESTIMATE), docs, tables)
+    groups = connected_components(sure, tables)
+    rows = rows.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
+    found = _confirm(_likely_pairs(rows, LEAST_ESTIMATE), docs, tables)
+    groups = connected_components(found.union(groups.toDF("a", "b")), tables)
 
     members = classes.select("set_id", "id").join(groups, "id", "left")
     members = members.select("set_id", F.coalesce("component", "id").alias("component_id"))

@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 
-KEPT_WORDS = 1 << 20
+KEPT_WORDS = 3 << 19
 ID_TYPE = np.dtype("<u4")
 PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -82,12 +82,12 @@ class SpacedEncoder(TextEncoder):
         own = piece[1:] if piece[:1] == "\n" else piece
         if not own or own[0].isspace() or own[-1].isspace():
             raise TouchingSpace
-        before, space = (self.line_break, "") if own is not piece else (b"", "Ġ")
         letters = own.rstrip(PUNCTUATION)
         if letters.isalpha():
-            after = own[len(letters) :]
-            return before + self.merged(letters, space) + (self.merged(after) if after else b"")
-        return before + self.whole(own if before else " " + own)
+            if letters != own:
+                return self[piece[: len(piece) - len(own) + len(letters)]] + self.merged(own[len(letters) :])
+            return self.merged(own, "Ġ") if own is piece else self.line_break + self.merged(own)
+        return self.whole(" " + own) if own is piece else self.line_break + self.whole(own)
 
     def encode(self, text: str) -> bytes:
         if not text:
@@ -104,11 +104,14 @@ class WordEncoder(TextEncoder):
 
     def learn(self, piece: str) -> bytes:
         letters = piece.rstrip(PUNCTUATION)
-        if letters.isalpha() and unicodedata.is_normalized("NFC", letters):
-            after = piece[len(letters) :]
-            lowered = letters.lower() if letters.isascii() else "".join([c.lower() for c in letters])
-            if lowered.isalpha():
-                return self.merged(lowered) + (self.merged(after) if after else b"")
+        if letters.isalpha():
+            if letters != piece:
+                return self[letters] + self.merged(piece[len(letters) :])
+            if letters.isascii():
+                return self.merged(letters.lower())
+            lowered = "".join([c.lower() for c in letters])
+            if lowered.isalpha() and unicodedata.is_normalized("NFC", letters):
+                return self.merged(lowered)
         return self.whole(piece)
 
     def encode(self, text: str) -> bytes:

@@ -66,6 +66,17 @@ def test_submit_merge_stream_export_and_dashboard_commands(spark, sf001, scratch
     published = spark.read.parquet(f"{scratch}/submitted/messages")
     assert published.count() == accepted > 0
 
+    # The topic just published can be ingested as it is: one log row and one audited row per message.
+    numbers = published.select("key").distinct().count()
+    empty = os.path.join(scratch, "empty-store")
+    spark.read.parquet(f"{sf001}/stored_invoices.parquet").limit(0).write.parquet(empty)
+    messages.main([empty, f"{scratch}/submitted/messages", os.path.join(scratch, "ingested")])
+    log = spark.read.parquet(f"{scratch}/ingested/log")
+    assert log.count() == accepted
+    assert log.filter(F.col("status") == "stored").count() == numbers
+    streams.main([f"{scratch}/submitted/messages", empty, os.path.join(scratch, "streamed-own"), "--once"])
+    assert spark.read.parquet(f"{scratch}/streamed-own/store").count() == numbers
+
     topic = os.path.join(scratch, "topic")
     pq.write_table(pq.read_table(f"{sf001}/invoice_messages.parquet"), os.path.join(os.makedirs(topic) or topic, "part-0.parquet"))
     store = f"{sf001}/stored_invoices.parquet"

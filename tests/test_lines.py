@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators import lines as ops
 from tillstream.operators import reports
+from tillstream.schema import LINE_COLUMNS
 from tillstream.sources.lines import read_lines_csv
 
 # Made-up export lines: scattered invoice lines, a doubled quote, a Latin-1
@@ -113,3 +114,25 @@ def test_missing_value_tokens_can_be_read_as_null(spark, scratch):
     assert (plain.StockCode, plain.Description, plain.Country) == ("N/A", "NA", "NULL")
     nulls = read_lines_csv(spark, write_export(scratch, text), na_tokens=NA_TOKENS).first()
     assert (nulls.StockCode, nulls.Description, nulls.Country) == (None, None, None)
+
+
+def test_numbers_are_exact(spark):
+    # Made-up lines: a quantity with a tiny fraction, and a price below the fourth decimal place.
+    columns = ["line_no", *LINE_COLUMNS]
+    values = {"InvoiceNo": "9", "StockCode": "A", "Description": "d", "InvoiceDate": "1/2/2023 3:04", "CustomerID": "1e1", "Country": "Chile"}
+    rows = [
+        tuple({**values, "line_no": n, "Quantity": q, "UnitPrice": p}[c] for c in columns)
+        for n, q, p in [(1, "1.0000001", "2"), (2, "1000", "0.00005"), (3, "12.0", "1")]
+    ]
+    frame = spark.createDataFrame(rows, "line_no long, " + ", ".join(f"{c} string" for c in columns[1:]))
+    assert [r.line_no for r in ops.line_rejects(frame).collect()] == [1]
+    [invoice] = ops.prepare_invoices(frame).collect()
+    assert float(invoice.InvoiceTotal) == 12.05 and invoice.CustomerID == 10
+
+
+def test_ranking_reads_only_the_columns_it_uses(spark, sf001):
+    from tillstream.plans import line_reports
+
+    plan = line_reports.top_countries_from_lines(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    schema = plan[plan.index("ReadSchema") :].split("\n")[0]
+    assert "InvoiceNo" in schema and "Description" not in schema and "StockCode" not in schema

@@ -32,14 +32,21 @@ from tillstream.functions.numbers import LONG_MAX, LONG_MIN, NUMERIC_TEXT, strip
 from tillstream.schema import MONEY_SQL
 
 # Integer text as a lax integer field accepts it: "17", " 17 ", "-3", "1.0".
-INTEGRAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+INTEGRAL_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
 
 WIDE = "decimal(38,18)"
 
 
 def parse(text: Column) -> Column:
-    """The JSON text as a variant, or null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """The JSON text as a variant, or null when it is not exactly one valid JSON value.
+
+    The parser ignores what follows the first value, so the text is read once
+    as the only element of an array and once as a field: trailing text breaks
+    at least one of the two.
+    """
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when((F.size(elements) == 1) & field.isNotNull(), F.get(elements, F.lit(0)))
 
 
 def object_fields(v: Column, names: Sequence[str]) -> Column:
@@ -55,11 +62,14 @@ def array_elements(v: Column) -> Column:
 
 def kinds(s: Column, names: Sequence[str]) -> Column:
     """A struct with the JSON type name of each named field of ``s``."""
-    return F.struct(*[F.schema_of_variant(s[n]).alias(n) for n in names])
+    return F.struct(*[kind(s[n]).alias(n) for n in names])
 
 
 def kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
+    """The JSON type name of a value; ``INFINITE`` for a number too large for any numeric type, such as 1e999."""
+    t = F.schema_of_variant(v)
+    too_large = (t == "DOUBLE") & (F.abs(F.try_variant_get(v, "$", "double")) == float("inf"))
+    return F.when(too_large, F.lit("INFINITE")).otherwise(t)
 
 
 def is_number_kind(t: Column) -> Column:

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillstream.schema import MONEY_SQL
-
 # Signed decimal text, optionally with an exponent: "12", "-3.50", ".5", "1e3".
 NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Signed decimal text without an exponent: "2.55", "-0.001", "3.".
@@ -61,10 +59,17 @@ def integral_value(text: Column) -> Column:
     ``'17850.0'`` and ``' 17850'`` give 17850; ``'1.5'``, ``'x'`` and values
     beyond 64 bits give null.
     """
-    return integral(numeric_value(text))
+    return F.when(~_has_fraction(strip(text)), integral(numeric_value(text)))
+
+
+def _has_fraction(text: Column) -> Column:
+    """Whether decimal places remain after the exponent moved the point; decided on the text, so no digit is too small."""
+    places = F.length(F.rtrim(F.regexp_extract(text, r"\.([0-9]*)", 1), F.lit("0")))
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    return (places > 0) & (places > exponent)
 
 
 def decimal_value(text: Column) -> Column:
-    """The money amount a finite decimal text stands for, as decimal(18,4), else null."""
+    """The amount a finite decimal text stands for, with 10 places, else null."""
     t = strip(text)
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(38,10)")).try_cast(MONEY_SQL)
+    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(38,10)")).try_cast("decimal(24,10)")

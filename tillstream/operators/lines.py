@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.dates import parse_time
-from tillstream.functions.numbers import decimal_value, integral, is_blank, numeric_value
+from tillstream.functions.numbers import decimal_value, integral_value, is_blank
 from tillstream.operators.ordering import top_k, with_position
 from tillstream.operators.rows import keep
 from tillstream.schema import LINE_COLUMNS, MONEY_SQL
@@ -29,42 +29,62 @@ def _typed(lines: DataFrame) -> DataFrame:
     # trimmed and cast once per line.
     return (
         lines.withColumn("_has_keys", ~is_blank(F.col("InvoiceNo")) & ~is_blank(F.col("CustomerID")))
-        .withColumn("_c_num", numeric_value(F.col("CustomerID")))
-        .withColumn("_q_num", numeric_value(F.col("Quantity")))
         .withColumn("_price", decimal_value(F.col("UnitPrice")))
-        .withColumn("_customer", integral(F.col("_c_num")))
-        .withColumn("_quantity", integral(F.col("_q_num")))
+        .withColumn("_customer", integral_value(F.col("CustomerID")))
+        .withColumn("_quantity", integral_value(F.col("Quantity")))
     )
 
 
 TEXT_COLUMNS = ("StockCode", "Description", "InvoiceDate", "Country")
 
 
+def usable_lines(lines: DataFrame, *texts: str) -> DataFrame:
+    """Usable lines with the text columns asked for, typed numbers and the exact line total.
+
+    Only columns that are used reach the scan, and lines without keys end there.
+    """
+    lines = lines.select("line_no", "InvoiceNo", "Quantity", "UnitPrice", "CustomerID", *texts)
+    t = _typed(lines.filter(F.col("InvoiceNo").isNotNull() & F.col("CustomerID").isNotNull()))
+    good = F.col("_has_keys") & F.col("_customer").isNotNull() & F.col("_quantity").isNotNull() & F.col("_price").isNotNull()
+    exact = (F.col("_quantity").cast("decimal(20,0)") * F.col("_price")).cast("decimal(38,10)")
+    return keep(t, good).select(
+        "line_no",
+        "InvoiceNo",
+        F.col("_customer").alias("CustomerID"),
+        F.col("_quantity").alias("Quantity"),
+        F.col("_price").alias("UnitPrice"),
+        exact.alias("exact_total"),
+        *texts,
+    )
+
+
 def clean_lines(lines: DataFrame, missing_text: str | None = None) -> DataFrame:
-    """Usable lines, typed, with the unrounded line total.
+    """Usable lines, typed, with the line total.
 
     Text passes unchanged and missing text stays null, unless
     ``missing_text`` is given (for example ``"nan"``, as spreadsheet
     tools write it), which then fills missing stock codes, descriptions,
     dates and countries.
     """
+    return exact_lines(lines, missing_text).drop("exact_total")
+
+
+def exact_lines(lines: DataFrame, missing_text: str | None = None) -> DataFrame:
+    """Clean lines and ``exact_total``, the line total before rounding, for sums. An amount too large for its column is an error."""
     if missing_text is not None:
         lines = lines.fillna(missing_text, subset=list(TEXT_COLUMNS))
-    t = _typed(lines)
-    usable = keep(
-        t, F.col("_has_keys") & F.col("_customer").isNotNull() & F.col("_quantity").isNotNull() & F.col("_price").isNotNull()
-    )
-    return usable.select(
+    return usable_lines(lines, *TEXT_COLUMNS).select(
         "line_no",
         "InvoiceNo",
         "StockCode",
         "Description",
-        F.col("_quantity").alias("Quantity"),
+        "Quantity",
         "InvoiceDate",
-        F.col("_price").alias("UnitPrice"),
-        F.col("_customer").alias("CustomerID"),
+        F.col("UnitPrice").cast(MONEY_SQL).alias("UnitPrice"),
+        "CustomerID",
         "Country",
-        (F.col("_quantity").cast("decimal(20,0)") * F.col("_price")).try_cast(MONEY_SQL).alias("TotalPrice"),
+        F.col("exact_total").cast(MONEY_SQL).alias("TotalPrice"),
+        "exact_total",
     )
 
 
@@ -97,7 +117,7 @@ def nest_invoices(clean: DataFrame, with_first_line: bool = False) -> DataFrame:
     grouped = clean.groupBy("InvoiceNo").agg(
         F.min_by(F.struct("CustomerID", "InvoiceDate", "Country"), "line_no").alias("h"),
         F.array_sort(F.collect_list(item)).alias("_items"),
-        F.sum("TotalPrice").alias("_total"),
+        F.sum("exact_total").alias("_total"),
         F.min("line_no").alias("first_line_no"),
     )
     extra = ["first_line_no"] if with_first_line else []
@@ -116,13 +136,13 @@ def nest_invoices(clean: DataFrame, with_first_line: bool = False) -> DataFrame:
                 x["TotalPrice"].alias("TotalPrice"),
             ),
         ).alias("Items"),
-        F.col("_total").try_cast(MONEY_SQL).alias("InvoiceTotal"),
+        F.col("_total").cast(MONEY_SQL).alias("InvoiceTotal"),
         *extra,
     )
 
 
 def prepare_invoices(lines: DataFrame, missing_text: str | None = None) -> DataFrame:
-    return nest_invoices(clean_lines(lines, missing_text))
+    return nest_invoices(exact_lines(lines, missing_text))
 
 
 def profile_lines(lines: DataFrame) -> DataFrame:
@@ -179,13 +199,13 @@ def _invoice_totals(clean: DataFrame) -> DataFrame:
     """Per invoice: header fields and the exact total, in one aggregation."""
     return clean.groupBy("InvoiceNo").agg(
         F.min_by(F.struct("InvoiceDate", "Country"), "line_no").alias("h"),
-        F.sum("TotalPrice").alias("total"),
+        F.sum("exact_total").alias("total"),
     )
 
 
 def top_countries_from_lines(lines: DataFrame, k: int = 10) -> DataFrame:
     """The countries with the most revenue, invoices built from the raw lines."""
-    inv = _invoice_totals(clean_lines(lines))
+    inv = _invoice_totals(usable_lines(lines, "InvoiceDate", "Country"))
     by_country = inv.groupBy(F.coalesce(F.col("h.Country"), F.lit("Unknown")).alias("Country")).agg(
         F.sum("total").alias("_revenue")
     )
@@ -196,11 +216,11 @@ def top_countries_from_lines(lines: DataFrame, k: int = 10) -> DataFrame:
 def product_sales_from_lines(lines: DataFrame) -> DataFrame:
     """Units, revenue, lines and invoices per stock code over usable lines."""
     return (
-        clean_lines(lines)
+        usable_lines(lines, "StockCode")
         .groupBy("StockCode")
         .agg(
             F.sum("Quantity").alias("units"),
-            F.sum("TotalPrice").cast("double").alias("revenue"),
+            F.sum("exact_total").cast("double").alias("revenue"),
             F.count(F.lit(1)).alias("lines"),
             F.count_distinct("InvoiceNo").alias("invoices"),
         )
@@ -209,7 +229,7 @@ def product_sales_from_lines(lines: DataFrame) -> DataFrame:
 
 def daily_revenue_from_lines(lines: DataFrame) -> DataFrame:
     """Revenue and invoices per invoice day, the day taken from each invoice's header."""
-    inv = _invoice_totals(clean_lines(lines))
+    inv = _invoice_totals(usable_lines(lines, "InvoiceDate", "Country"))
     return inv.groupBy(F.to_date(parse_time(F.col("h.InvoiceDate"))).alias("day")).agg(
         F.count(F.lit(1)).alias("invoices"), F.sum("total").cast("double").alias("revenue")
     )

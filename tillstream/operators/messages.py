@@ -145,16 +145,22 @@ def parse_messages(messages: DataFrame, with_digest: bool = False) -> DataFrame:
     envelope = [c for c in messages.columns if c not in ("key", "value")]
     extra = []
     if with_digest:
-        # JSON null and an absent field digest alike (both left out); numbers
-        # are in canonical variant form, so 10.50 and 10.5 agree.
+        # JSON null and an absent field digest alike (both left out); amounts
+        # are compared as doubles, so 10.50, 10.5 and 1.05e1 agree.
         def value(v: Column) -> Column:
             return F.when(~F.is_variant_null(v), v)
 
-        items = F.transform("_items", lambda x: F.struct(*[value(x["f"][n]).alias(n) for n in item_names]))
+        def amount(v: Column) -> Column:
+            return F.try_variant_get(v, "$", "double")
+
+        def item_value(x: Column, name: str) -> Column:
+            return (amount if name in ("UnitPrice", "TotalPrice") else value)(x["f"][name]).alias(name)
+
+        items = F.transform("_items", lambda x: F.struct(*[item_value(x, n) for n in item_names]))
         content = F.struct(
             *[value(F.col(f"_h.{n}")).alias(n) for n in ("CustomerID", "InvoiceDate", "Country")],
             items.alias("Items"),
-            value(F.col("_h.InvoiceTotal")).alias("InvoiceTotal"),
+            amount(F.col("_h.InvoiceTotal")).alias("InvoiceTotal"),
         )
         extra.append(F.when(ok, F.sha2(F.to_json(content), 256)).alias("content_hash"))
     return df.select(*envelope, "key_text", "value_text", "corrupt", "reason", *typed, *extra)

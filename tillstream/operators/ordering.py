@@ -17,10 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# At most this many key ranges; beyond it ranges simply hold more rows.
-MAX_RANGES = 20_000
-
-
 def with_position(
     df: DataFrame,
     key: str,
@@ -35,13 +31,11 @@ def with_position(
     own task, and the per-range counts give each range's offset.
     """
     n = df.select(key).count()
-    ranges = min(MAX_RANGES, max(1, math.ceil(n / rows_per_range)))
-    if ranges == 1:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(F.col(key))).cast("bigint"))
+    ranges = max(2, math.ceil(n / rows_per_range))
     probs = [i / ranges for i in range(1, ranges)]
     accuracy = max(10_000, 20 * ranges)
     splits = df.agg(F.percentile_approx(F.col(key).cast("double"), probs, accuracy).alias("s")).first()["s"]
-    bounds = [-math.inf, *sorted(set(splits)), math.inf]
+    bounds = [-math.inf, *sorted(set(splits or [0.0])), math.inf]
     keyed = df.withColumn("_k", F.col(key).cast("double"))
     ranged = Bucketizer(splits=bounds, inputCol="_k", outputCol="_range").transform(keyed).drop("_k")
     # One row per range: a proven bound of len(bounds) - 1 rows.

@@ -1,4 +1,4 @@
-"""Keeping rows by a computed flag, and spreading small inputs over all cores.
+"""Keeping rows by a computed flag, and writing shared results once.
 
 A plain ``filter`` on a computed column is pushed by the optimizer below the
 projection that computes it, with the column's expression inlined: every
@@ -39,16 +39,3 @@ def materialize(df: DataFrame) -> DataFrame:
     path = new_work_dir(spark, "materialized")
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer splits than cores.
-
-    Large inputs already arrive in many splits and are left as they are, so
-    this never adds a shuffle at scale; a small table stored as one row group
-    is dealt round-robin to every core before CPU-heavy parsing.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

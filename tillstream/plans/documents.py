@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.dates import iso_text
 from tillstream.operators import documents as docs
-from tillstream.operators.rows import keep, spread
+from tillstream.operators.rows import keep
 from tillstream.schema import INVOICE_FIELDS, ITEM_FIELDS
 from tillstream.session import build_session, configure, new_work_dir
 from tillstream.sources.documents import read_invoice_files, read_invoice_lines
@@ -28,7 +28,7 @@ from tillstream.tables import read_table
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return spread(read_table(spark, tables_dir, "invoice_files"))
+    return read_table(spark, tables_dir, "invoice_files")
 
 
 def validate_invoices(spark, tables_dir):
@@ -89,9 +89,10 @@ def submit(
     """
     checked = docs.check_documents(files).persist()
     try:
-        publish_messages(to_messages(keep(checked, "accepted"), topic), f"{target}/messages", fmt, **options)
         receipts = docs.submission_status(checked).join(checked.select("path", "errors"), "path")
+        # The receipts refuse a target that was used before, so nothing is published twice.
         receipts.write.mode("errorifexists").parquet(f"{target}/receipts")
+        publish_messages(to_messages(keep(checked, "accepted"), topic), f"{target}/messages", fmt, **options)
     finally:
         checked.unpersist()
     return spark.read.parquet(f"{target}/receipts")

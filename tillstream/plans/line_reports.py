@@ -26,7 +26,7 @@ def line_rejects(spark, tables_dir):
 
 def invoice_headers(spark, tables_dir):
     """Each invoice's header fields from its first usable line in file order."""
-    return ops.invoice_headers(ops.clean_lines(_lines(spark, tables_dir)))
+    return ops.invoice_headers(ops.usable_lines(_lines(spark, tables_dir), "InvoiceDate", "Country"))
 
 
 def prepare_invoices(spark, tables_dir):
@@ -51,7 +51,7 @@ def repeated_lines(spark, tables_dir):
 
 def header_conflicts(spark, tables_dir):
     """Invoices whose usable lines disagree on customer, date text or country."""
-    return ops.header_conflicts(ops.clean_lines(_lines(spark, tables_dir)))
+    return ops.header_conflicts(ops.usable_lines(_lines(spark, tables_dir), "InvoiceDate", "Country"))
 
 
 def top_countries_from_lines(spark, tables_dir, k: int = 10):
@@ -185,7 +185,7 @@ GROUP BY 1
 
 def description_variants(spark, tables_dir):
     """Stock codes whose usable lines carry more than one description text, for catalogue cleaning."""
-    return ops.description_variants(ops.clean_lines(_lines(spark, tables_dir)))
+    return ops.description_variants(ops.usable_lines(_lines(spark, tables_dir), "StockCode", "Description"))
 
 
 DESCRIPTION_VARIANTS_SQL = "WITH " + USABLE_LINES_CTE + """,

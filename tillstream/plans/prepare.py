@@ -44,7 +44,7 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def checked_invoices(lines: DataFrame, missing_text: str | None = None) -> DataFrame:
     """Prepared invoices with their first line number and validation errors."""
-    return ops.invoice_problems(ops.nest_invoices(ops.clean_lines(lines, missing_text), with_first_line=True))
+    return ops.invoice_problems(ops.nest_invoices(ops.exact_lines(lines, missing_text), with_first_line=True))
 
 
 def load_lines_to_store(spark, tables_dir):
@@ -113,6 +113,7 @@ def main(argv=None) -> None:
     parser.add_argument("--load", action="store_true", help="write the invoice store instead of documents")
     parser.add_argument("--one-file-per-invoice", action="store_true")
     parser.add_argument("--parquet", action="store_true", help="the export is a Parquet table with line_no")
+    parser.add_argument("--multi-line", action="store_true", help="quoted fields of the export may hold line breaks")
     parser.add_argument("--missing-as-null", action="store_true", help="read NA, N/A, NULL and empty text as missing")
     parser.add_argument("--missing-text", default=None, help="text to write for missing text fields, e.g. nan")
     args = parser.parse_args(argv)
@@ -120,7 +121,7 @@ def main(argv=None) -> None:
     if args.parquet:
         lines = read_lines_table(spark, args.source)
     else:
-        lines = read_lines_csv(spark, args.source, na_tokens=NA_TOKENS if args.missing_as_null else None)
+        lines = read_lines_csv(spark, args.source, na_tokens=NA_TOKENS if args.missing_as_null else None, multi_line=args.multi_line)
     if args.load:
         print(f"stored invoices: {load(spark, lines, args.target, args.missing_text).count()}")
     else:

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.shingles import mix, text_groups
@@ -35,6 +35,7 @@ FOLLOWERS = 32
 LEAST_ESTIMATE = 600
 SURE_ESTIMATE = 870
 LIKELIEST = 4
+WANTED_BITS = 1 << 25
 
 _SEEDS = np.random.default_rng(10).integers(1, 1 << 63, 2 * HALF, dtype=np.uint64)
 _EMPTY_SLOT = 0
@@ -168,13 +169,33 @@ def _likely_pairs(rows: DataFrame, least: int) -> DataFrame:
     return ordered.mapInArrow(search, "a long, b long").distinct()
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = []
-        for group in text_groups(batch.column(1), lower=True):
-            hashes, firsts = group.shingles()
-            sets += [np.unique(hashes[firsts[i] : firsts[i + 1]]).tobytes() for i in range(len(group))]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
+def _shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The shingle sets of the documents in ``ids``, and of a few others.
+
+    A bitmap of fixed size, set at a hash of each wanted id, tells nearly all
+    other documents apart while they are read, so their texts are never moved.
+    """
+
+    def place(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(WANTED_BITS)) + 1
+
+    places = ids.select(place("id").alias("at")).groupBy(F.bitmap_bucket_number("at").alias("part"))
+    wanted = np.zeros((WANTED_BITS // 32768, 4096), dtype=np.uint8)
+    for row in places.agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")).collect():
+        wanted[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(wanted.ravel())
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(2).to_numpy() - 1
+            batch = batch.filter(pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
+            sets = []
+            for group in text_groups(batch.column(1), lower=True):
+                hashes, firsts = group.shingles()
+                sets += [np.unique(hashes[firsts[i] : firsts[i + 1]]).tobytes() for i in range(len(group))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
+
+    return docs.select("doc_id", "text", place("doc_id")).mapInArrow(build, "id long, shingles binary")
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,9 +212,7 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _confirm(pairs: DataFrame, docs: DataFrame, tables: Tables) -> DataFrame:
     """Links among the pairs, decided on the full shingle sets of just the documents that occur in them."""
     pairs = tables.keep(pairs)
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = docs.join(ends, docs["doc_id"] == ends["id"], "left_semi").dropDuplicates(["doc_id"])
-    sets = tables.keep(wanted.mapInArrow(_shingle_sets, "id long, shingles binary"))
+    sets = tables.keep(_shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id"))))
     left = pairs.join(sets.withColumnsRenamed({"id": "a", "shingles": "left"}), "a")
     both = left.join(sets.withColumnsRenamed({"id": "b", "shingles": "right"}), "b")
     return tables.keep(both.mapInArrow(_confirmed, "a long, b long"))

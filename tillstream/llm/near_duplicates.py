@@ -34,6 +34,7 @@ SKETCH = 128
 FOLLOWERS = 32
 LEAST_ESTIMATE = 600
 SURE_ESTIMATE = 870
+FIRST_ESTIMATE = 780
 LIKELIEST = 4
 WANTED_BITS = 1 << 25
 
@@ -107,10 +108,10 @@ def _table_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate(first))], names=["key", "id", "sketch", "first"])
 
 
-def _thin_out(pairs: np.ndarray) -> np.ndarray:
+def _thin_out(pairs: np.ndarray, sure_estimate: int) -> np.ndarray:
     """Leaves out pairs that cannot change the groups; rows hold two ids, their groups and the estimate.
 
-    Pairs far above the limit join their groups first, each only where it
+    Pairs of ``sure_estimate`` or more join their groups first, each only where it
     joins something new. Of the others, those inside a group so formed say
     nothing, and between two such groups the ``LIKELIEST`` are enough.
     """
@@ -125,7 +126,7 @@ def _thin_out(pairs: np.ndarray) -> np.ndarray:
             i = root[i]
         return i
 
-    sure = int((pairs[:, 4] >= SURE_ESTIMATE).sum())
+    sure = int((pairs[:, 4] >= sure_estimate).sum())
     joining = []
     for at, (a, b) in enumerate(ends[:sure].tolist()):
         a, b = top(a), top(b)
@@ -140,7 +141,7 @@ def _thin_out(pairs: np.ndarray) -> np.ndarray:
     return pairs[np.concatenate([np.array(joining, dtype=np.int64), sure + order[place < LIKELIEST]])]
 
 
-def _likely_pairs(rows: DataFrame, least: int) -> DataFrame:
+def _likely_pairs(rows: DataFrame, least: int, sure: int) -> DataFrame:
     """Pairs of different groups with an estimate of ``least`` or more, among rows close together in the order of key and sketch."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +163,7 @@ def _likely_pairs(rows: DataFrame, least: int) -> DataFrame:
                     good = part[share >= least]
                     found.append(np.column_stack([near[good, 1], far[good, 1], near[good, 2], far[good, 2], share[share >= least]]))
             pairs = np.unique(np.concatenate(found), axis=0)
-            pairs = np.sort(_thin_out(pairs)[:, :2], axis=1) if len(pairs) else pairs[:, :2]
+            pairs = np.sort(_thin_out(pairs, sure)[:, :2], axis=1) if len(pairs) else pairs[:, :2]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs.T.copy()], names=["a", "b"])
 
     ordered = rows.select("key", "id", "group", "sketch").repartitionByRange("key", "sketch").sortWithinPartitions("key", "sketch", "id")
@@ -269,10 +270,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     rows = tables.keep(classes.join(shared, "id").select("id", "halves", "sketch", "shared").mapInArrow(_table_rows, "key long, id long, sketch binary, first boolean"))
 
     # Close copies come together by a few tables; then all tables show what could still join two groups.
-    sure = _confirm(_likely_pairs(rows.filter("first").withColumn("group", F.col("id")), SURE_ESTIMATE), docs, tables)
+    # The first pass may guess too high, since the second sees every pair that it failed to join.
+    sure = _confirm(_likely_pairs(rows.filter("first").withColumn("group", F.col("id")), FIRST_ESTIMATE, FIRST_ESTIMATE), docs, tables)
     groups = connected_components(sure, tables)
     rows = rows.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
-    found = _confirm(_likely_pairs(rows, LEAST_ESTIMATE), docs, tables)
+    found = _confirm(_likely_pairs(rows, LEAST_ESTIMATE, SURE_ESTIMATE), docs, tables)
     groups = connected_components(found.union(groups.toDF("a", "b")), tables)
 
     members = classes.select("set_id", "id").join(groups, "id", "left")

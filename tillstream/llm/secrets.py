@@ -36,7 +36,8 @@ SENSITIVE = {
     "password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3, "credential": 3, "apikey": 3, "api_key": 3,
     "private_key": 3, "access_key": 3, "token": 2, "auth": 1, "key": 1,
 }
-MARKERS = [word.encode() for word in ("pass", "pwd", "secret", "token", "credential", "apikey", "_key", "akia")]
+# Every sensitive name, and every fixed form but the hexadecimal one, holds one of these.
+MARKERS = [word.encode() for word in (*SENSITIVE, "akia") if not any(part in word for part in SENSITIVE if part != word)]
 PLACEHOLDER = re.compile(r"(?i)x+|\*+|\.+|<.*>|\$.*|%.*|.*(?:example|changeme|placeholder|your[_-]).*|true|false|none|null")
 PAIR = re.compile(
     r"""(?<![\w.-])["']?([A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|[:=])[ \t]*+("[^"\n]*"|'[^'\n]*'|[^\s"',;#(){}\[\]<>]++)""",

@@ -146,3 +146,9 @@ def text_groups(column: pa.Array | pa.ChunkedArray, lower: bool = False, group_b
             yield TextGroup(row + i, LOWER[part] if lower else part, offsets[i : j + 1] - offsets[i])
             i = j
         row += len(chunk)
+
+
+def hash_texts(column: pa.Array) -> np.ndarray:
+    """One hash for each text of a column; equal for equal texts."""
+    groups = [group.hash_spans(group.offsets[:-1], group.offsets[1:]) for group in text_groups(column)]
+    return np.concatenate([np.zeros(0, dtype=np.uint64), *groups])

@@ -126,14 +126,16 @@ class PieceEncoder(dict):
                 found += [self.bytes[byte] for byte in reversed(text[end].encode())]
         return b"".join([piece.to_bytes(4, "little") for piece in reversed(found)])
 
-    def __missing__(self, word: str) -> bytes:
+    def learn(self, word: str) -> bytes:
         letters = word.rstrip(PUNCTUATION)
         if word[0] in " \n":
-            ids = self.merge(word.replace(" ", SPACE))
-        elif letters and letters != word and letters[-1] + word[len(letters)] not in self.touching:
-            ids = self[letters] + self.merge(word[len(letters) :])
-        else:
-            ids = self.merge(SPACE + word)
+            return self.merge(word.replace(" ", SPACE))
+        if letters and letters != word and letters[-1] + word[len(letters)] not in self.touching:
+            return self[letters] + self.merge(word[len(letters) :])
+        return self.merge(SPACE + word)
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.learn(word)
         if len(self) >= KEPT_WORDS:
             self.clear()
         self[word] = ids

@@ -10,8 +10,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache, reduce
-from itertools import accumulate
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +18,10 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.batches import row_slices
 from tillstream.llm.pieces import SPACE, PieceEncoder
-from tillstream.llm.tokens import _BYTE_CHARS, ID_TYPE, SpacedEncoder, TouchingSpace, tokenizer_path
+from tillstream.llm.tokens import ID_TYPE, SpacedEncoder, TouchingSpace, tokenizer_path
 from tillstream.session import new_work_dir
 from tillstream.tables import read_table
 
-#: Words that a worker remembers with their alignment, and with the ids of either tokenizer.
-KEPT_ALIGNMENTS, KEPT_IDS = 1 << 19, 1 << 16
 ALIGNED_BYTES = 1 << 22
 #: Pairs of ids whose counts are held in memory at once, about 24 bytes each.
 COUNTS_AT_ONCE = 1 << 21
@@ -33,71 +29,72 @@ COUNTS_AT_ONCE = 1 << 21
 ALIGNED = "key binary, copies long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<int>"
 
 
-class Alignment(NamedTuple):
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: bytes
-    links: bytes
-
-
-class Aligner(dict):
-    """Maps words, each standing for a space and itself, to their ``Alignment``.
-
-    The first tokenizer is a byte-level one, the second a sentencepiece model.
-    Both cut before a space or a line break that follows another letter, so a
-    text's alignment is that of its words one after another.
-    """
+class Aligner:
+    """Tokenizes texts, each after a space, with a byte-level tokenizer (a) and a sentencepiece model (b), and aligns the tokens."""
 
     def __init__(self, byte_level: str, pieces: str):
-        super().__init__()
         self.a, self.b = SpacedEncoder(byte_level), PieceEncoder(pieces)
         self.a.tokenizer.encode_special_tokens = True
-        byte_of = {chr(char): byte for byte, char in _BYTE_CHARS.items()}
-        tokenizer = self.a.tokenizer
-        self.a_bytes = {i: bytes(byte_of.get(c, ord(c) & 255) for c in token) for token, i in tokenizer.get_vocab().items()}
-        self.b_bytes = {i: piece.replace(SPACE, " ").encode() for i, piece in self.b.pieces.items()}
-        self.b_bytes |= {i: bytes([byte]) for byte, i in self.b.bytes.items()}
-
-    def aligned(self, text: bytes, a: bytes, b: bytes) -> Alignment | None:
-        """Aligns the ids of one stretch of text; None if either tokenizer doesn't give its bytes back."""
-        a, b = np.frombuffer(a, ID_TYPE).tolist(), np.frombuffer(b, ID_TYPE).tolist()
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_bytes) != text or b"".join(b_bytes) != text:
-            return None
-        a_ends, b_ends = list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))
-        links, groups, i, j, first_a, first_b = [], [], 0, 0, 0, 0
-        while i < len(a):
-            links.append(a[i] << 32 | b[j])
-            a_end, b_end = a_ends[i], b_ends[j]
-            i += a_end <= b_end
-            j += b_end <= a_end
-            if a_end == b_end:
-                groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-                first_a, first_b = i, j
-        return Alignment(len(a), len(b), len(groups), ";".join(groups).encode(), np.array(links, dtype=np.int64).tobytes())
-
-    def __missing__(self, word: str) -> Alignment | None:
-        a = self.a.learn(word)
-        text = word if word[0] == "\n" else " " + word
-        found = self[word] = self.aligned(text.encode(), a, self.b.learn(word))
-        if len(self.a) > KEPT_IDS:
-            self.a.clear()
-        if len(self.b) > KEPT_IDS:
-            self.b.clear()
-        return found
-
-    def align(self, text: str) -> list[Alignment]:
-        """The alignments of a text's parts in order; none if its bytes are not given back."""
+        a_tokens = {i: len(token) for token, i in self.a.tokenizer.get_vocab().items()}
+        b_tokens = {i: len(piece.replace(SPACE, " ").encode()) for i, piece in self.b.pieces.items()} | dict.fromkeys(self.b.bytes.values(), 1)
+        self.a_sizes, self.b_sizes = (np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)]) for sizes in (a_tokens, b_tokens))
+        # How an id is written inside its group and at the end of its side.
+        ids = range(max(len(self.a_sizes), len(self.b_sizes)))
+        self.written = [b"%d%s" % (i, mark) for i in ids for mark in (b",", b"|", b";")]
+
+    def tokens(self, text: str) -> tuple[bytes, bytes]:
+        """The ids of both tokenizers.
+
+        None for an empty text and for one with the letter that the model writes
+        for a space, the only one that it doesn't give back.
+        """
         if not text or SPACE in text:
-            return []
-        if len(self) > KEPT_ALIGNMENTS:
-            self.clear()
+            return b"", b""
+        words = self.b.words(text)
         try:
-            parts = [self[word] for word in text.replace("\n", " \n").split(" ")]
+            a = b"".join(map(self.a.__getitem__, words))
         except TouchingSpace:
-            parts = [self.aligned(f" {text}".encode(), self.a.whole(" " + text), self.b.encode(text))]
-        return [] if None in parts else parts
+            a = self.a.whole(" " + text)
+        return a, b"".join(map(self.b.__getitem__, words))
+
+    def align(self, texts: list[str]) -> Iterator[tuple]:
+        """For each text: ids of either side, groups, links, the digest of the groups, its distinct links and how often each occurs.
+
+        All texts are laid out one after another, and every byte where a token
+        ends is marked for its side. A link ends at each mark, a group where
+        both sides have one.
+        """
+        found = [self.tokens(text) for text in texts]
+        a, b = (np.frombuffer(b"".join(side), ID_TYPE).astype(np.int64) for side in zip(*found))
+        n_a, n_b = (np.array([len(own) // ID_TYPE.itemsize for own in side]) for side in zip(*found))
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        marks = np.zeros((a_ends[-1] if len(a) else 0) + 1, dtype=np.uint8)
+        marks[a_ends] = 1
+        marks[b_ends] += 2
+        ends = np.flatnonzero(marks)
+        ends_a, ends_b = (marks[ends] & 1).astype(np.int64), (marks[ends] >> 1).astype(np.int64)
+        a_done, b_done = np.cumsum(ends_a), np.cumsum(ends_b)
+        links = a[a_done - ends_a] << 32 | b[b_done - ends_b]
+        cuts = np.flatnonzero(ends_a & ends_b)
+
+        # Groups are written as the ids of a, then those of b; so a token of a stands behind the b tokens of all groups before.
+        a_last, b_last = a_done[cuts], b_done[cuts]
+        a_sizes, b_sizes = np.diff(a_last, prepend=0), np.diff(b_last, prepend=0)
+        order = np.empty(len(a) + len(b), dtype=np.int64)
+        a_written, b_written = 3 * a, 3 * b
+        a_written[a_last - 1] += 1
+        b_written[b_last - 1] += 2
+        order[np.arange(len(a)) + np.repeat(b_last - b_sizes, a_sizes)] = a_written
+        order[np.arange(len(b)) + np.repeat(a_last, b_sizes)] = b_written
+
+        text_ends = np.concatenate([[0], np.cumsum(n_a)])
+        link_ends = np.where(text_ends > 0, np.searchsorted(a_done, text_ends) + 1, 0)
+        group_ends, written_ends = np.searchsorted(cuts, link_ends), text_ends + np.concatenate([[0], np.cumsum(n_b)])
+        for i in range(len(texts)):
+            pairs, times = np.unique(links[link_ends[i] : link_ends[i + 1]], return_counts=True)
+            written = b"".join(map(self.written.__getitem__, order[written_ends[i] : written_ends[i + 1]].tolist()))
+            digest = hashlib.sha256(written[:-1]).hexdigest() if written else ""
+            yield int(n_a[i]), int(n_b[i]), int(group_ends[i + 1] - group_ends[i]), int(times.sum()), digest, pairs, times.astype(np.int32)
 
 
 @lru_cache(maxsize=1)
@@ -115,17 +112,11 @@ def align_texts(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = aligner(byte_level, pieces).align
+        find = aligner(byte_level, pieces)
         for batch in batches:
             for part in row_slices(batch, 0, ALIGNED_BYTES):
-                rows = []
-                for text in part.column(0).to_pylist():
-                    parts = find(text)
-                    n_a, n_b, n_groups, groups, links = zip(*parts) if parts else ((), (), (), (), ())
-                    pairs, times = np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
-                    digest = hashlib.sha256(b";".join(groups)).hexdigest() if parts else ""
-                    rows.append((sum(n_a), sum(n_b), sum(n_groups), int(times.sum()), digest, pairs, times.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([part.column(1), part.column(2), *map(pa.array, zip(*rows))],
+                columns = map(pa.array, zip(*find.align(part.column(0).to_pylist())))
+                yield pa.RecordBatch.from_arrays([part.column(1), part.column(2), *columns],
                                                  names=["key", "copies", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"])
 
     texts = docs.select(F.col("text").cast("string")).filter("text != ''").groupBy("text").agg(F.count("*").alias("copies"))
@@ -147,17 +138,17 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     return counts.join(most, "a").select("a", "b", "count", (F.col("count") == F.col("most")).alias("best"))
 
 
-def link_measures(aligned: DataFrame, counts: DataFrame) -> DataFrame:
+def link_measures(aligned: DataFrame, counts: DataFrame, pairs_at_once: int = COUNTS_AT_ONCE) -> DataFrame:
     """``key``, ``n_best``, ``count_sum``: over a text's links, how many are the best of their first id, and the sum of their counts.
 
     ``counts`` is a written result of ``pair_counts``. The texts are read once
-    for every ``COUNTS_AT_ONCE`` pairs, so that memory is bounded whatever the
+    for every ``pairs_at_once`` pairs, so that memory is bounded whatever the
     number of pairs.
     """
     coded = counts.select((F.shiftleft("a", 32).bitwiseOR(F.col("b"))).alias("pair"), "count", "best")
-    blocks = -(-counts.count() // COUNTS_AT_ONCE)
-    share = F.pmod(F.xxhash64("pair"), F.lit(max(1, blocks)))
-    measured = [_measure(aligned, coded.filter(share == block)) for block in range(max(1, blocks))]
+    blocks = max(1, -(-counts.count() // pairs_at_once))
+    share = F.pmod(F.xxhash64("pair"), F.lit(blocks))
+    measured = [_measure(aligned, coded.filter(share == block)) for block in range(blocks)]
     if len(measured) == 1:
         return measured[0]
     return reduce(DataFrame.union, measured).groupBy("key").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))

@@ -159,7 +159,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
-    return ordered.mapInArrow(write, "part long, file string, n_docs long, n_ids long").orderBy("part").collect()
+    # Sorted here, not by Spark, which would run the whole job once more to sample the parts.
+    return sorted(ordered.mapInArrow(write, "part long, file string, n_docs long, n_ids long").collect(), key=lambda row: row.part)
 
 
 def read_token_files(spark: SparkSession, folder: str, files: list) -> DataFrame:

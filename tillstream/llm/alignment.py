@@ -22,7 +22,9 @@ from tillstream.llm.tokens import ID_TYPE, SpacedEncoder, TouchingSpace, tokeniz
 from tillstream.session import new_work_dir
 from tillstream.tables import read_table
 
-ALIGNED_BYTES = 1 << 22
+ALIGNED_BYTES = 1 << 20
+#: Words whose ids a worker remembers for either tokenizer.
+REMEMBERED = 3 << 18
 #: Pairs of ids whose counts are held in memory at once, about 24 bytes each.
 COUNTS_AT_ONCE = 1 << 21
 
@@ -50,6 +52,9 @@ class Aligner:
         """
         if not text or SPACE in text:
             return b"", b""
+        for side in (self.a, self.b):
+            if len(side) > REMEMBERED:
+                side.clear()
         words = self.b.words(text)
         try:
             a = b"".join(map(self.a.__getitem__, words))

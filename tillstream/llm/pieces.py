@@ -25,7 +25,7 @@ from tillstream.tables import read_table
 
 #: How models write a space.
 SPACE = "▁"
-KEPT_PAIRS = 1 << 21
+KEPT_PAIRS = 1 << 19
 DECODED_BYTES = 1 << 22
 NEVER = 1 << 62
 

@@ -35,12 +35,13 @@ def test_prepare_command_one_file_per_invoice(spark, scratch):
 def test_load_command_writes_the_store(spark, scratch, capsys):
     source = write_export(scratch, EXPORT + "1008,H8,BAD QTY,x,1/1/2011 1:00,1.00,505,France\n")
     prepare.main([source, os.path.join(scratch, "out"), "--load"])
-    assert "stored invoices: 4" in capsys.readouterr().out
+    assert "stored invoices: 6" in capsys.readouterr().out
     store = spark.read.parquet(f"{scratch}/out/store")
-    # 1005 lacks a description and 1007 a country, so both are rejected;
+    # 1005 lacks a description and 1007 a country, which are stored as "nan";
     # 1008 has no usable quantity and is quarantined.
-    assert sorted(r.InvoiceNo for r in store.collect()) == ["1001", "1002", "1006", "C1003"]
-    assert sorted(r.InvoiceNo for r in spark.read.parquet(f"{scratch}/out/rejected").collect()) == ["1005", "1007"]
+    assert sorted(r.InvoiceNo for r in store.collect()) == ["1001", "1002", "1005", "1006", "1007", "C1003"]
+    assert store.filter("InvoiceNo = '1007'").first().Country == "nan"
+    assert spark.read.parquet(f"{scratch}/out/rejected").count() == 0
     assert spark.read.parquet(f"{scratch}/out/rejects").count() == 1
 
 

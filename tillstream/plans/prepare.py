@@ -15,8 +15,8 @@ Loading::
 
     python -m tillstream.plans.prepare SOURCE_CSV TARGET --load
 
-runs the same preparation, checks each invoice as the ingest check would
-(text fields present), logs the rejected invoices (``TARGET/rejected``) and
+runs the same preparation, writes missing text as ``nan``, checks each invoice
+as the ingest check would, logs the rejected invoices (``TARGET/rejected``) and
 writes the store table (``TARGET/store``), one row per invoice number.
 """
 
@@ -36,6 +36,9 @@ from tillstream.sources.lines import NA_TOKENS, read_lines_csv, read_lines_table
 from tillstream.sources.store import write_invoice_json
 from tillstream.tables import table_path
 
+#: What a missing text field is stored as.
+MISSING_TEXT = "nan"
+
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
@@ -48,8 +51,8 @@ def checked_invoices(lines: DataFrame, missing_text: str | None = None) -> DataF
 
 
 def load_lines_to_store(spark, tables_dir):
-    """Invoices from the raw lines that pass validation, as stored rows."""
-    checked = checked_invoices(_lines(spark, tables_dir))
+    """Invoices from the raw lines that pass validation, as stored rows; missing text is stored as ``nan``."""
+    checked = checked_invoices(_lines(spark, tables_dir), MISSING_TEXT)
     return ops.store_rows(checked.filter(F.size("errors") == 0))
 
 
@@ -76,14 +79,18 @@ def prepare(
     return profile.asDict()
 
 
-def load(spark: SparkSession, lines: DataFrame, target: str, missing_text: str | None = None) -> DataFrame:
-    """Write quarantined lines, rejected invoices and the store; return the store."""
+def load(spark: SparkSession, lines: DataFrame, target: str, missing_text: str | None = MISSING_TEXT) -> DataFrame:
+    """Write quarantined lines, rejected invoices and the store; return the store.
+
+    Missing text becomes ``missing_text``, so that it keeps no invoice out of
+    the store; None leaves it missing, and the check rejects such invoices.
+    """
     configure(spark)
     ops.line_rejects(lines).write.mode("errorifexists").parquet(f"{target}/rejects")
     checked = checked_invoices(lines, missing_text).persist()
     try:
         checked.filter(F.size("errors") > 0).select("InvoiceNo", "first_line_no", "errors").write.mode(
-            "overwrite"
+            "errorifexists"
         ).parquet(f"{target}/rejected")
         good = with_position(checked.filter(F.size("errors") == 0), "first_line_no", "ingest_seq")
         rows = good.select(
@@ -115,7 +122,7 @@ def main(argv=None) -> None:
     parser.add_argument("--parquet", action="store_true", help="the export is a Parquet table with line_no")
     parser.add_argument("--multi-line", action="store_true", help="quoted fields of the export may hold line breaks")
     parser.add_argument("--missing-as-null", action="store_true", help="read NA, N/A, NULL and empty text as missing")
-    parser.add_argument("--missing-text", default=None, help="text to write for missing text fields, e.g. nan")
+    parser.add_argument("--missing-text", default=None, help=f"text to write for missing text fields; {MISSING_TEXT} with --load")
     args = parser.parse_args(argv)
     spark = build_session("prepare-invoices")
     if args.parquet:
@@ -123,7 +130,7 @@ def main(argv=None) -> None:
     else:
         lines = read_lines_csv(spark, args.source, na_tokens=NA_TOKENS if args.missing_as_null else None, multi_line=args.multi_line)
     if args.load:
-        print(f"stored invoices: {load(spark, lines, args.target, args.missing_text).count()}")
+        print(f"stored invoices: {load(spark, lines, args.target, args.missing_text or MISSING_TEXT).count()}")
     else:
         profile = prepare(spark, lines, args.target, args.one_file_per_invoice, args.missing_text)
         print(f"raw rows: {profile['raw_rows']}")

@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 
 from tillstream.schema import LINE_COLUMNS
 
-# Text that marks a missing value in exports written by spreadsheet tools.
-NA_TOKENS = ("", "NA", "N/A", "NULL", "null", "#N/A")
+# Text that marks a missing value in exports written by spreadsheet and data tools.
+NA_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
 
 
 def read_lines_csv(

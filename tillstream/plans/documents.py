@@ -51,11 +51,12 @@ def submit_invoice_files(spark, tables_dir):
     return docs.submission_status(docs.check_documents(_files(spark, tables_dir)))
 
 
-def to_messages(accepted: DataFrame, topic: str, clock=None) -> DataFrame:
+def to_messages(accepted: DataFrame, topic: str, clock=None, keep: list[str] | None = None) -> DataFrame:
     """Accepted documents as topic messages: the UTF-8 number as key (null when
     empty), the declared fields plus ``received_at`` as UTF-8 JSON value.
 
-    ``clock`` is the arrival time column, by default the current time.
+    ``clock`` is the arrival time column, by default the current time. Columns
+    in ``keep`` stay beside the message's own.
     """
     received = clock if clock is not None else F.current_timestamp()
     doc = F.struct(
@@ -64,6 +65,7 @@ def to_messages(accepted: DataFrame, topic: str, clock=None) -> DataFrame:
         iso_text(received).alias("received_at"),
     )
     return accepted.select(
+        *(keep or []),
         F.nullif(F.col("InvoiceNo"), F.lit("")).cast("binary").alias("key"),
         F.to_json(doc, {"ignoreNullFields": "false"}).cast("binary").alias("value"),
         F.lit(topic).alias("topic"),

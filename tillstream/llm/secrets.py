@@ -11,8 +11,11 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from heapq import merge
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -39,10 +42,21 @@ SENSITIVE = {
 # Every sensitive name, and every fixed form but the hexadecimal one, holds one of these.
 MARKERS = [word.encode() for word in (*SENSITIVE, "akia") if not any(part in word for part in SENSITIVE if part != word)]
 PLACEHOLDER = re.compile(r"(?i)x+|\*+|\.+|<.*>|\$.*|%.*|.*(?:example|changeme|placeholder|your[_-]).*|true|false|none|null")
-PAIR = re.compile(
-    r"""(?<![\w.-])["']?([A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|[:=])[ \t]*+("[^"\n]*"|'[^'\n]*'|[^\s"',;#(){}\[\]<>]++)""",
-    re.ASCII,
-)
+_NAME, _QUOTED = r"[A-Za-z_][\w.-]*+", r"""("[^"\n]*"|'[^'\n]*')"""
+_VALUE = _QUOTED[:-1] + r"""|[^\s"',;#(){}\[\]<>]++)"""
+# The forms in which a name meets its value: name = value and name: value, with a type between
+# (name: type = "value", name type = "value"), as a key in brackets, and as an element of XML.
+PAIRS = [
+    re.compile(form, re.ASCII)
+    for form in (
+        rf"""(?<![\w.-])["']?({_NAME})["']?[ \t]*+(?::=|=>|[:=])[ \t]*+{_VALUE}""",
+        rf"""(?<![\w.-])({_NAME})(?:[ \t]*+:[ \t]*+|[ \t]++){_NAME}(?:\[[^\]\n]{{0,40}}\]|<[^>\n]{{0,40}}>)?[ \t]*+=[ \t]*+{_QUOTED}""",
+        rf"""\[[ \t]*+["']({_NAME})["'][ \t]*+\][ \t]*+=[ \t]*+{_VALUE}""",
+        rf"<({_NAME})>([^<>\s][^<>\n]*+)</",
+    )
+]
+NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+READABLE = re.compile(r"[a-z]{4}")
 MIN_SCORE = 5.0
 
 HEX_BYTES = np.zeros(256, dtype=bool)
@@ -66,11 +80,22 @@ def _looks_random(literal: str) -> float:
     return entropy + kinds - 2
 
 
+def _sensitivity(name: str) -> int | None:
+    """How strongly a name says that its value is a secret; None if not at all.
+
+    The shorter words occur in harmless ones, as in "monkey" and "author", and
+    say nothing by themselves unless they are a whole part of the name: without that a
+    value with a readable word in it is no secret.
+    """
+    parts, lowered = {part.lower() for part in NAME_PART.findall(name)}, name.lower()
+    return max((points if points > 2 or word in parts else 0 for word, points in SENSITIVE.items() if word in lowered), default=None)
+
+
 def _assigned_literals(text: str) -> Iterator[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through other names."""
     literals: dict[str, tuple[int, int]] = {}
     found = set()
-    for pair in PAIR.finditer(text):
+    for pair in merge(*(form.finditer(text) for form in PAIRS), key=re.Match.start):
         name, value = pair[1], pair[2]
         quoted = value[0] in "\"'"
         if not quoted and value in literals:
@@ -78,8 +103,10 @@ def _assigned_literals(text: str) -> Iterator[tuple[int, int]]:
         else:
             start, end = pair.start(2) + quoted, pair.end(2) - quoted
         literals[name] = start, end
-        weight = max((points for part, points in SENSITIVE.items() if part in name.lower()), default=0)
-        if weight and weight + _looks_random(text[start:end]) >= MIN_SCORE and (start, end) not in found:
+        weight, literal = _sensitivity(name), text[start:end]
+        if weight is None or (weight == 0 and READABLE.search(literal)):
+            continue
+        if weight + _looks_random(literal) >= MIN_SCORE and (start, end) not in found:
             found.add((start, end))
             yield start, end
 
@@ -87,9 +114,10 @@ def _assigned_literals(text: str) -> Iterator[tuple[int, int]]:
 def find_secrets(text: str) -> list[Span]:
     """(start, end, kind) of every secret, by start and then by kind; positions count characters."""
     spans = _base_spans(text)
-    taken = sorted(spans)
+    starts = sorted(start for start, _, _ in spans)
+    reached = [0, *accumulate((end for _, end, _ in sorted(spans)), max)]
     for start, end in _assigned_literals(text):
-        if not any(a <= start and end <= b for a, b, _ in taken):
+        if reached[bisect_right(starts, start)] < end:  # no span that begins before it covers it
             spans.append((start, end, "literal"))
     return sorted(spans, key=lambda span: (span[0], KINDS.index(span[2])))
 

@@ -11,7 +11,7 @@ computed column is evaluated once per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -39,3 +39,23 @@ def materialize(df: DataFrame) -> DataFrame:
     path = new_work_dir(spark, "materialized")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def number_rows(df: DataFrame, name: str) -> DataFrame:
+    """Adds ``name``, which counts the rows from 0 in the order they have, without gaps.
+
+    Rows are numbered within their task and each task starts where the one
+    before it ended. They are written to the session's shared folder first: a
+    task that runs again could otherwise number them differently.
+    """
+    from tillstream.session import new_work_dir
+
+    spark = df.sparkSession
+    draft = new_work_dir(spark, "numbered")
+    df.withColumn("_row", F.monotonically_increasing_id()).write.parquet(draft)
+    placed = spark.read.parquet(draft).withColumn("_task", F.shiftright("_row", 33))
+    # One row per task.
+    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("_task").count().select("_task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
+    position = F.col("_start") + F.col("_row").bitwiseAND((1 << 33) - 1)
+    return placed.join(F.broadcast(starts), "_task").withColumn(name, position).drop("_row", "_task", "_start")

@@ -39,8 +39,8 @@ def secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Places the documents' tokens in sequences of fixed length."""
-    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
+    """Places the documents' tokens in sequences of fixed length, with their ids."""
+    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [

@@ -7,7 +7,8 @@ approximated from a few landmark words (Nyström), and the trained machine is
 folded back into one weight for each triple of characters, which makes a score
 a sum of table entries.
 
-A text is as toxic as its worst word. Labels are known for whole texts only, so
+A text is as toxic as its two worst words are on average, since a single word
+can resemble an insult by chance. Labels are known for whole texts only, so
 training picks the word that gives each toxic text away and repeats that choice
 as the machine improves; every word of the other texts is a counterexample.
 """
@@ -31,11 +32,13 @@ DECAY = 0.6
 STEPS = [(1 + a, 2 + a + b, DECAY ** (a + b)) for a in range(3) for b in range(3 - a)]
 # Pairs near the start or the end of a word, with the edge itself as the third character.
 EDGES = [(0, 1, 1.0), (0, 2, DECAY), (1, 2, DECAY)]
-LANDMARKS = 256
+# Enough for the insults of several languages; with fewer, those of the most frequent one take all places.
+LANDMARKS = 600
 TOXIC_TEXTS = 600
-OTHER_TEXTS = 1200
+OTHER_TEXTS = 2400
 COUNTEREXAMPLES = 6000
-ROUNDS = 3
+ROUNDS = 4
+FEATURE_BLOCK = 2000
 LEAST_TEXTS = 3
 LONGEST_TRAINING_TEXT = 50_000
 
@@ -115,19 +118,24 @@ def _train_machine(features: np.ndarray, labels: np.ndarray, costs: np.ndarray,
 
 @dataclass
 class InsultModel:
-    """One weight per character triple, and the line from the worst word's score to a probability."""
+    """One weight per character triple, and the line from the worst words' score to a probability."""
 
     weights: np.ndarray
     offset: float
     scale: float
 
     def worst(self, group: TextGroup) -> np.ndarray:
-        """The score of each text's worst word; a text without words gets the lowest score there is."""
+        """The mean score of each text's two worst words; a text without words gets the lowest score there is."""
         scores, bounds = word_scores(group, self.weights), group.words[2]
-        worst = np.full(len(group), -np.inf)
-        filled = np.diff(bounds) > 0
+        worst, sizes = np.full(len(group), -np.inf), np.diff(bounds)
+        filled = sizes > 0
         if filled.any():
-            worst[filled] = np.maximum.reduceat(scores, bounds[:-1][filled])
+            heads = bounds[:-1][filled]
+            first = np.maximum.reduceat(scores, heads)
+            at = np.flatnonzero(scores == np.repeat(first, sizes[filled]))
+            scores[at[np.searchsorted(at, heads)]] = -np.inf
+            second = np.maximum.reduceat(scores, heads)
+            worst[filled] = (first + np.where(np.isfinite(second), second, first)) / 2
         return worst
 
     def probability(self, worst: np.ndarray) -> np.ndarray:
@@ -175,7 +183,8 @@ def train_insult_model(toxic: list[str], others: list[str]) -> InsultModel:
         whiten = axes[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
         positive = witnesses + [d for w in frequent for _ in range(4) for d in _disguises(w, rng)]
         examples = positive + counter
-        features = word_scores(_as_group(examples), vectors) @ whiten
+        blocks = [examples[i : i + FEATURE_BLOCK] for i in range(0, len(examples), FEATURE_BLOCK)]
+        features = np.concatenate([word_scores(_as_group(block), vectors) @ whiten for block in blocks])
         features = np.concatenate([features, np.ones((len(features), 1))], axis=1)
         labels = np.repeat([1.0, -1.0], [len(positive), len(counter)])
         costs = np.full(len(labels), 10.0)

@@ -13,6 +13,12 @@ that follow it. So a key that very many documents share costs as much per
 document as a rare one and is dealt out over many tasks. Candidates are then
 confirmed on the full shingle sets: first those that look like close copies,
 and after joining these up, those that could still join two groups.
+
+Where a key still spans several groups, a last search leaves nothing to chance.
+Sort the shingles of each set from rare to common: two linked sets then share
+one among the first quarter of each. Only documents outside the main group of
+such a shingle are held against the others, and the places of the shared
+shingles bound how many there can be, which rules most pairs out.
 """
 
 from __future__ import annotations
@@ -37,6 +43,8 @@ SURE_ESTIMATE = 870
 FIRST_ESTIMATE = 780
 LIKELIEST = 4
 WANTED_BITS = 1 << 25
+ORDER_SAMPLE = 8000
+ORDER_SHINGLES = 1 << 17
 
 _SEEDS = np.random.default_rng(10).integers(1, 1 << 63, 2 * HALF, dtype=np.uint64)
 _EMPTY_SLOT = 0
@@ -213,12 +221,87 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _confirm(pairs: DataFrame, docs: DataFrame, tables: Tables) -> DataFrame:
     """Links among the pairs, decided on the full shingle sets of just the documents that occur in them."""
     pairs = tables.keep(pairs)
-    sets = tables.keep(_shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id"))))
+    return _links(pairs, tables.keep(_shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))), tables)
+
+
+def _links(pairs: DataFrame, sets: DataFrame, tables: Tables) -> DataFrame:
     left = pairs.join(sets.withColumnsRenamed({"id": "a", "shingles": "left"}), "a")
     both = left.join(sets.withColumnsRenamed({"id": "b", "shingles": "right"}), "b")
     return tables.keep(both.mapInArrow(_confirmed, "a long, b long"))
 
 
+def _common_shingles(sets: DataFrame, n_sets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most common shingles of a sample and their counts, sorted by shingle.
+
+    They only serve to order shingles. Any order leads to the same links, a better one sooner.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own in batch.column(0):
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(own.as_buffer(), np.int64))], names=["shingle"])
+
+    share = int(min(1.0, ORDER_SAMPLE / max(n_sets, 1)) * (1 << 20))
+    sample = sets.filter(F.pmod(F.xxhash64("id", F.lit(3)), F.lit(1 << 20)) < share).select("shingles")
+    counts = sample.mapInArrow(spread, "shingle long").groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 2")
+    found = counts.orderBy(F.desc("n"), "shingle").limit(ORDER_SHINGLES).toArrow()
+    shingles, n = found.column(0).to_numpy().view(np.uint64), found.column(1).to_numpy()
+    order = np.argsort(shingles)
+    return shingles[order], n[order]
+
+
+def _rarest_quarters(sets: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """Each set's size and its rarest shingles, as many as it needs to share one with every set linked to it."""
+    shared = sets.sparkSession.sparkContext.broadcast(common)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles, counts = shared.value
+        for batch in batches:
+            sizes, firsts = [], []
+            for own in batch.column(1):
+                own = np.frombuffer(own.as_buffer(), np.uint64)
+                n = np.zeros(len(own), np.int64)
+                if len(shingles):
+                    at = np.minimum(np.searchsorted(shingles, own), len(shingles) - 1)
+                    n = np.where(shingles[at] == own, counts[at], 0)
+                needed = -(-MIN_SIMILARITY_PERCENT * len(own) // 100)
+                sizes.append(len(own))
+                firsts.append(own[np.lexsort((own, n))][: len(own) - needed + 1].view(np.int64))
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(firsts, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "size", "rarest"])
+
+    return sets.mapInArrow(select, "id long, size long, rarest array<long>")
+
+
+def _remaining_links(rows: DataFrame, groups: DataFrame, docs: DataFrame, tables: Tables) -> DataFrame:
+    """Every link between different groups among the documents whose table keys still span several groups."""
+    grouped = rows.select("key", "id").join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("group"))
+    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high")
+    unsettled = tables.keep(grouped.join(mixed, "key", "left_semi").select("id", "group").distinct())
+    sets = tables.keep(_shingle_sets(docs, unsettled))
+    rarest = _rarest_quarters(sets, _common_shingles(sets, unsettled.count())).join(unsettled, "id")
+    places = tables.keep(rarest.select("id", "group", "size", F.posexplode("rarest").alias("place", "shingle")))
+
+    mixed = places.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high")
+    places = tables.keep(places.join(mixed, "shingle", "left_semi"))
+    main = places.groupBy("shingle", "group").agg(F.count("*").alias("n")).groupBy("shingle").agg(F.max_by("group", F.struct("n", "group")).alias("main"))
+    strays = places.join(main, "shingle").filter("group <> main").select("shingle", "main", *(F.col(c).alias(f"own_{c}") for c in ("id", "group", "size", "place")))
+    # Two strays meet once, a stray and a member of the main group once.
+    met = strays.join(places, "shingle").filter("own_group <> group and (group = main or own_id < id)")
+    after = F.least(F.col("size") - F.col("place"), F.col("own_size") - F.col("own_place")) - 1
+    sizes = F.col("size") + F.col("own_size")
+    met = met.select(F.least("id", "own_id").alias("a"), F.greatest("id", "own_id").alias("b"), sizes.alias("sizes"), after.alias("after"), F.least("place", "own_place").alias("before"))
+
+    def possible(most: Column) -> Column:
+        """Whether sets that share ``most`` shingles would be linked."""
+        return 100 * most >= MIN_SIMILARITY_PERCENT * (F.col("sizes") - most)
+
+    met = met.filter(possible(F.col("before") + 1 + F.col("after")))
+    pairs = met.groupBy("a", "b", "sizes").agg(F.count("*").alias("shared"), F.min("after").alias("after"))
+    pairs = pairs.filter(possible(F.col("shared") + F.col("after"))).select("a", "b").distinct()
+    return _links(tables.keep(pairs), sets, tables)
+
+
 def connected_components(links: DataFrame, tables: Tables) -> DataFrame:
     """``id`` and ``component``, the smallest id reachable, for every id in ``links`` (``a``, ``b``).
 
@@ -276,6 +359,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     rows = rows.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
     found = _confirm(_likely_pairs(rows, LEAST_ESTIMATE, SURE_ESTIMATE), docs, tables)
     groups = connected_components(found.union(groups.toDF("a", "b")), tables)
+    found = _remaining_links(rows, groups, docs, tables)
+    groups = connected_components(found.union(groups.toDF("a", "b")), tables)
 
     members = classes.select("set_id", "id").join(groups, "id", "left")
     members = members.select("set_id", F.coalesce("component", "id").alias("component_id"))

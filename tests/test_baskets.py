@@ -5,6 +5,7 @@ from decimal import Decimal
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillstream.operators import baskets
 from tillstream.schema import STORE
@@ -63,3 +64,27 @@ def test_rules_and_pairs_follow_the_counts(spark):
         assert abs(r.lift - r.confidence / (counts[(r.consequent,)] / n)) < 1e-9
     pairs = {(r.code_a, r.code_b): r.invoices for r in baskets.frequent_item_pairs(store_rows(spark), 0.2).collect()}
     assert pairs == {k: v for k, v in counts.items() if len(k) == 2}
+
+
+def test_candidates_need_every_subset():
+    assert baskets._candidates([(0,), (1,), (2,)]) == [(0, 1), (0, 2), (1, 2)]
+    assert baskets._candidates([(0, 1), (0, 2), (1, 2), (1, 3)]) == [(0, 1, 2)]
+    assert baskets._candidates([]) == []
+
+
+def test_many_different_baskets_are_counted_in_blocks_of_bounded_size(spark):
+    """Made-up baskets that are all different; each is held as bits, not as a path of its own."""
+    n = 30_000
+    items = F.expr("transform(filter(sequence(0, 14), i -> getbit(id, i) = 1), i -> named_struct('StockCode', format_string('P%02d', i)))")
+    store = spark.range(n).select(F.col("id").cast("string").alias("InvoiceNo"), items.alias("Items"))
+    blocks = baskets._bit_rows(baskets.baskets(store), [f"P{i:02d}" for i in range(15)]).select(F.length("bits").alias("size")).collect()
+    assert len(blocks) >= 3 and max(row["size"] for row in blocks) <= 15 * 10_000 / 8
+    found = {tuple(r["items"]): r["count"] for r in baskets.frequent_itemsets(store, 0.2).collect()}
+    expected = {}
+    for size in (1, 2, 3):
+        for combo in combinations(range(15), size):
+            mask = sum(1 << i for i in combo)
+            count = sum(1 for i in range(n) if i & mask == mask)
+            if count >= 0.2 * n:
+                expected[tuple(f"P{i:02d}" for i in combo)] = count
+    assert found == expected

@@ -106,6 +106,15 @@ def test_repeated_lines_and_header_conflicts(spark, scratch):
     assert (conflicts["1001"].customer_values, conflicts["1001"].date_values, conflicts["1001"].country_values) == (2, 2, 2)
 
 
+def test_lines_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(ops, "LINES_PER_TASK", 10)
+    text = F.when(F.col("id") % 10 > 0, F.col("id")).otherwise(F.col("id") % 20).cast("string")
+    lines = spark.range(40).select(F.col("id").alias("line_no"), *[text.alias(name) for name in ops.LINE_COLUMNS])
+    repeated = ops.repeated_lines(lines)
+    assert repeated.rdd.getNumPartitions() == 4
+    assert sorted((r.first_line_no, r.copies) for r in repeated.collect()) == [(0, 2), (10, 2)]
+
+
 def test_missing_value_tokens_can_be_read_as_null(spark, scratch):
     from tillstream.sources.lines import NA_TOKENS
 

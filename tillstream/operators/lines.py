@@ -14,6 +14,8 @@ never through the order in which rows happen to be collected.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,9 @@ def _typed(lines: DataFrame) -> DataFrame:
     )
 
 
+# Raw lines that one task compares with each other in memory.
+LINES_PER_TASK = 500_000
+
 TEXT_COLUMNS = ("StockCode", "Description", "InvoiceDate", "Country")
 
 
@@ -169,9 +174,15 @@ def preview_lines(lines: DataFrame, n: int | None = 5) -> DataFrame:
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Groups of lines equal in every column but ``line_no``; null equals null."""
+    """Groups of lines equal in every column but ``line_no``; null equals null.
+
+    Nearly all lines differ, so counting them where they are read would fill a
+    task's memory with its whole part of the file. They are dealt out first.
+    """
+    tasks = math.ceil(lines.count() / LINES_PER_TASK) or 1
     return (
-        lines.groupBy(*LINE_COLUMNS)
+        lines.repartition(tasks, *LINE_COLUMNS)
+        .groupBy(*LINE_COLUMNS)
         .agg(F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
         .select("first_line_no", "copies", "InvoiceNo", "StockCode")

@@ -35,7 +35,6 @@ LOOSE_ADDRESS = r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{2,40}+ ?[\[(](?:at|AT)[\])]
 SPANS = "array<struct<start:int,end:int,match:string>>"
 CONTEXT = 24
 CUES = r"(?i)phone|tel|mobile|call|fax|contact|mail|card|visa|account|ssn|passport|address"
-TRAINING_DOCUMENTS = 20_000
 TREES, DEPTH = 8, 3
 MIN_PRECISION = 0.99
 KINDS = ("number", "address")
@@ -188,13 +187,13 @@ class CandidateModel:
         return self.score(candidate) >= F.when(candidate["at"] > 0, address).otherwise(number) if self.trees else F.lit(False)
 
 
-def _examples(drawn: DataFrame) -> DataFrame:
+def _examples(docs: DataFrame) -> DataFrame:
     """Labelled candidates of the documents, with ``part``, ``kind`` and the features.
 
     What only may be personal data is no counterexample: pieces of a strict span,
     addresses written with "at", and numbers grouped like a known phone number.
     """
-    found = drawn.withColumns({kind: _strict(F.col("text"), kind) for kind in STRICT})
+    found = docs.withColumns({kind: _strict(F.col("text"), kind) for kind in STRICT})
     found = found.withColumn("known", F.concat(*STRICT))
     loose = _described(F.col("text"), _loosened({kind: F.col(kind) for kind in STRICT}))
     loose = found.select("part", F.explode(loose).alias("c")).select("part", "c.*").withColumn("label", F.lit(1.0))
@@ -209,17 +208,15 @@ def _examples(drawn: DataFrame) -> DataFrame:
     return rows.drop("shape").unionByName(loose).select("part", "label", kind.alias("kind"), *FEATURES)
 
 
-def train_candidate_model(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> CandidateModel:
-    """Learns from the candidates of about ``documents`` documents, drawn by a hash of their id.
+def train_candidate_model(docs: DataFrame) -> CandidateModel:
+    """Learns from the candidates of all documents.
 
-    A fifth of them is held out to set the threshold of each kind: the lowest
-    score from which 99% of its candidates are valid, but none that speaks
-    against a candidate.
+    A fifth of them, by a hash of their id, is held out to set the threshold of
+    each kind: the lowest score from which 99% of its candidates are valid, but
+    none that speaks against a candidate.
     """
-    share = min(1.0, documents / max(docs.count(), 1))
     part = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(7)), F.lit(1 << 20))
-    drawn = docs.filter(F.col("text").rlike("[0-9@]") & (part < share * (1 << 20)))
-    rows = _examples(drawn.select(part.alias("part"), "text"))
+    rows = _examples(docs.filter(F.col("text").rlike("[0-9@]")).select(part.alias("part"), "text"))
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows).select("part", "kind", "label", "features").persist()
     try:
         learn, held = rows.filter("part % 5 <> 0"), rows.filter("part % 5 = 0")

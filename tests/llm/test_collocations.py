@@ -3,10 +3,12 @@
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.conftest import prose
 from tillstream.llm.batches import row_slices
+from tillstream.llm import collocations
 from tillstream.llm.collocations import combined_edges, count_phrases, rank_phrases
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -61,3 +63,19 @@ def test_edges_of_any_slice_of_a_batch(frame):
     parts = list(row_slices(batch, 1, 100))
     assert len(parts) > 5 and sum(map(len, parts)) == 30
     assert sum(sum(next(combined_edges(*part.columns))["n"].to_pylist()) for part in parts) == 30 * 9
+
+
+def test_texts_are_split_into_words_a_little_at_a_time(monkeypatch):
+    langs, texts = pa.array(["en", "de", "en", "fr"] * 20), pa.array(["a b a b. c", "a b a b", "", "d, a b a b"] * 20)
+
+    def edges():
+        *found, words = combined_edges(langs, texts)
+        rows = pa.concat_tables(found).drop_columns("word").to_pylist()
+        return sorted(tuple(row.values()) for row in rows), dict(zip(words["word"].to_pylist(), words["x"].to_pylist()))
+
+    whole, seen, split = edges(), [], collocations._words_in_pieces
+    monkeypatch.setattr(collocations, "SPLIT_BYTES", 30)
+    monkeypatch.setattr(collocations, "_words_in_pieces", lambda part: seen.append(sum(map(len, part.to_pylist()))) or split(part))
+    assert edges() == whole
+    assert sum(n for *_, n in whole[0]) == 20 * (5 + 4 + 5) and len(whole[1]) == 4
+    assert len(seen) > 1 and max(seen) <= 30

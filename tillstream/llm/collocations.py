@@ -30,6 +30,9 @@ PIECE_BREAK = r"[.,;:!?\x0A-\x0D]"
 WORD_BREAK = r"[\x20\x09]+"
 #: Bytes of text whose edges are combined at once.
 COMBINED_BYTES = 1 << 24
+#: Bytes of text that are split into words at once.
+SPLIT_BYTES = 1 << 20
+EDGES_PER_BATCH = 1 << 16
 #: Rankings are first cut within this many shares of a language's phrases, so that no task ranks them all.
 SHARES = 64
 
@@ -44,31 +47,53 @@ def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray]:
     return values.filter(filled), rows.filter(filled).to_numpy()
 
 
-def _followers(words: np.ndarray, pieces: np.ndarray, ahead: int) -> np.ndarray:
-    """For each word the one ``ahead`` places on, 0 beyond the end of its piece."""
-    found = np.zeros_like(words)
-    same = pieces[ahead:] == pieces[: max(0, len(pieces) - ahead)]
-    found[: len(same)][same] = words[ahead:][same]
-    return found
+def _words_in_pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+    """The words of some texts, the row of each, and how many words follow it in its piece, 2 at most."""
+    pieces, text_of = _split(pc.ascii_lower(texts), PIECE_BREAK)
+    words, piece_of = _split(pieces, WORD_BREAK)
+    ahead = np.zeros(len(words), np.int8)
+    for step in (1, 2):
+        ahead[:-step] += piece_of[step:] == piece_of[:-step]
+    return words.dictionary_encode(), text_of[piece_of], ahead
 
 
 def combined_edges(langs: pa.Array, texts: pa.Array) -> Iterator[pa.Table]:
     """The edges of some texts with the number of their occurrences, and a row without language for each word."""
-    pieces, text_of = _split(pc.ascii_lower(texts), PIECE_BREAK)
-    words, piece_of = _split(pieces, WORD_BREAK)
-    words, langs = words.dictionary_encode(), langs.dictionary_encode()
-    spelled = words.dictionary
-    hashes = hash_texts(spelled).view(np.int64)
-    x = hashes[words.indices.to_numpy()]
-    lang = langs.indices.to_numpy()[text_of[piece_of]]
-    places = {"lang": lang, "x": x, "y": _followers(x, piece_of, 1), "z": _followers(x, piece_of, 2)}
-    counted = pa.table(places).group_by(PHRASE, use_threads=False).aggregate([([], "count_all")])
-    # Neighbouring rows with equal words compress well in the shuffle.
-    counted = counted.take(np.lexsort((counted["y"].to_numpy(), counted["x"].to_numpy())))
-    columns = [langs.dictionary.take(counted["lang"].combine_chunks()), *(counted[c] for c in "xyz"), counted["count_all"]]
-    yield pa.table([*columns, pa.nulls(len(counted), pa.string())], names=[*PHRASE, "n", "word"])
+    langs = langs.dictionary_encode()
+    spelled, hashes, numbers, lang, ahead = [], [], [], [], []
+    for part in row_slices(pa.record_batch([langs.indices, texts], names=["lang", "text"]), 1, SPLIT_BYTES):
+        words, rows, follow = _words_in_pieces(part.column(1))
+        spelled.append(words.dictionary)
+        hashes.append(hash_texts(words.dictionary).view(np.int64))
+        numbers.append(words.indices.to_numpy())
+        lang.append(part.column(0).to_numpy()[rows])
+        ahead.append(follow)
+    if not spelled:
+        return
+    hashes, firsts, places = np.unique(np.concatenate([np.zeros(1, np.int64), *hashes]), return_index=True, return_inverse=True)
+    none, starts = places[0], 1 + np.cumsum([0, *map(len, spelled)])
+    x = np.concatenate([places[start + own] for start, own in zip(starts, numbers)])
+    ahead = np.concatenate(ahead)
+    # Two word numbers share a sort key, so equal edges come to lie side by side, and so do equal words, which
+    # compress well in the shuffle.
+    y, z = (np.where(ahead >= step, np.roll(x, -step), none) for step in (1, 2))
+    pair, last = (x << 32) | y, (z << 32) | np.concatenate(lang)
+    del numbers, lang, ahead, x, y, z
+    order = np.lexsort((last, pair))
+    pair, last = pair[order], last[order]
+    first = np.flatnonzero(np.concatenate([np.ones(min(len(pair), 1), bool), (pair[1:] != pair[:-1]) | (last[1:] != last[:-1])]))
+    n = np.diff(np.append(first, len(pair)))
+    pair, last = pair[first], last[first]
+    low = (1 << 32) - 1
+    for start in range(0, len(n), EDGES_PER_BATCH):
+        some = slice(start, start + EDGES_PER_BATCH)
+        words = [pa.array(hashes[found]) for found in (pair[some] >> 32, pair[some] & low, last[some] >> 32)]
+        columns = [langs.dictionary.take(pa.array(last[some] & low)), *words, pa.array(n[some]), pa.nulls(len(n[some]), pa.string())]
+        yield pa.table(columns, names=[*PHRASE, "n", "word"])
+    at = firsts[firsts > 0]
+    spelled = pa.concat_arrays(spelled).take(pa.array(at - 1))
     nothing = np.zeros(len(spelled), dtype=np.int64)
-    yield pa.table([pa.nulls(len(spelled), pa.string()), hashes, nothing, nothing, nothing, spelled], names=[*PHRASE, "n", "word"])
+    yield pa.table([pa.nulls(len(spelled), pa.string()), hashes[firsts > 0], nothing, nothing, nothing, spelled], names=[*PHRASE, "n", "word"])
 
 
 def count_edges(docs: DataFrame) -> DataFrame:

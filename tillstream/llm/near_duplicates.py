@@ -16,14 +16,16 @@ and after joining these up, those that could still join two groups.
 
 Where a key still spans several groups, a last search leaves nothing to chance.
 Sort the shingles of each set from rare to common: two linked sets then share
-one among the first quarter of each. Only documents outside the main group of
-such a shingle are held against the others, and the places of the shared
-shingles bound how many there can be, which rules most pairs out.
+one among the first quarter of each. The documents with such a shingle are held
+against each other in blocks of bounded size. How many of a set's shingles fall
+into each of a few hundred buckets bounds what two sets can share, so only pairs
+that are linked, or nearly so, leave the task that compares them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +47,8 @@ LIKELIEST = 4
 WANTED_BITS = 1 << 25
 ORDER_SAMPLE = 8000
 ORDER_SHINGLES = 1 << 17
+BUCKETS = 256
+BLOCK_ROWS = 4096
 
 _SEEDS = np.random.default_rng(10).integers(1, 1 << 63, 2 * HALF, dtype=np.uint64)
 _EMPTY_SLOT = 0
@@ -251,13 +255,13 @@ def _common_shingles(sets: DataFrame, n_sets: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _rarest_quarters(sets: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Each set's size and its rarest shingles, as many as it needs to share one with every set linked to it."""
+    """Each set's size, its shingles per bucket and its rarest shingles, as many as it needs to share one with every set linked to it."""
     shared = sets.sparkSession.sparkContext.broadcast(common)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, counts = shared.value
         for batch in batches:
-            sizes, firsts = [], []
+            sizes, buckets, firsts = [], [], []
             for own in batch.column(1):
                 own = np.frombuffer(own.as_buffer(), np.uint64)
                 n = np.zeros(len(own), np.int64)
@@ -266,39 +270,78 @@ def _rarest_quarters(sets: DataFrame, common: tuple[np.ndarray, np.ndarray]) ->
                     n = np.where(shingles[at] == own, counts[at], 0)
                 needed = -(-MIN_SIMILARITY_PERCENT * len(own) // 100)
                 sizes.append(len(own))
+                buckets.append(_bucket_counts(own).tobytes())
                 firsts.append(own[np.lexsort((own, n))][: len(own) - needed + 1].view(np.int64))
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(firsts, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "size", "rarest"])
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(buckets, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "size", "buckets", "rarest"])
 
-    return sets.mapInArrow(select, "id long, size long, rarest array<long>")
+    return sets.mapInArrow(select, "id long, size long, buckets binary, rarest array<long>")
 
 
-def _remaining_links(rows: DataFrame, groups: DataFrame, docs: DataFrame, tables: Tables) -> DataFrame:
+def _bucket_counts(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles fall into each bucket; 255 stands for that many or more."""
+    return np.minimum(np.bincount((shingles % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS), 255).astype(np.uint8)
+
+
+def _possible_links(rows: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """Pairs of ids in different groups that may be linked, by their sizes and buckets.
+
+    Rows hold a cell, an id, its group, the size of its set and its side, sorted
+    by cell. Only rows of one cell are compared, and those with a side only with
+    the other side.
+    """
+    cell, ids, group, size, side = rows.T
+    full = (buckets == 255).any(axis=1)
+    near, found = np.arange(len(rows)), [np.zeros((0, 2), np.int64)]
+    for step in range(1, len(rows)):
+        near = near[: np.searchsorted(near, len(rows) - step)]
+        near = near[cell[near] == cell[near + step]]
+        if not len(near):
+            break
+        far = near + step
+        apart = (group[near] != group[far]) & ((side[near] == 0) | (side[near] != side[far]))
+        alike = 100 * np.minimum(size[near], size[far]) >= MIN_SIMILARITY_PERCENT * np.maximum(size[near], size[far])
+        at = near[apart & alike]
+        for a in np.array_split(at, len(at) // 8192 + 1):
+            b = a + step
+            most = np.minimum(buckets[a], buckets[b]).sum(axis=1, dtype=np.int64)
+            good = (100 * most >= MIN_SIMILARITY_PERCENT * (size[a] + size[b] - most)) | (full[a] & full[b])
+            found.append(np.column_stack([ids[a[good]], ids[b[good]]]))
+    return np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+
+
+def _compare_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The possible links of each cell; a cell that goes on in the next batch waits for it."""
+    rows, buckets = np.zeros((0, 5), np.int64), np.zeros((0, BUCKETS), np.uint8)
+    for batch in chain(batches, [None]):
+        whole = len(rows)
+        if batch is not None and batch.num_rows:
+            rows = np.concatenate([rows, np.column_stack([batch.column(name).to_numpy() for name in ("cell", "id", "group", "size", "side")])])
+            own = np.frombuffer(b"".join(batch.column("buckets").to_pylist()), np.uint8).reshape(-1, BUCKETS)
+            buckets = np.concatenate([buckets, own])
+            whole = int(np.searchsorted(rows[:, 0], rows[-1, 0]))
+        pairs = _possible_links(rows[:whole], buckets[:whole])
+        rows, buckets = rows[whole:], buckets[whole:]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs.T.copy()], names=["a", "b"])
+
+
+def _remaining_links(rows: DataFrame, groups: DataFrame, docs: DataFrame, tables: Tables, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Every link between different groups among the documents whose table keys still span several groups."""
     grouped = rows.select("key", "id").join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("group"))
     mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high")
     unsettled = tables.keep(grouped.join(mixed, "key", "left_semi").select("id", "group").distinct())
     sets = tables.keep(_shingle_sets(docs, unsettled))
-    rarest = _rarest_quarters(sets, _common_shingles(sets, unsettled.count())).join(unsettled, "id")
-    places = tables.keep(rarest.select("id", "group", "size", F.posexplode("rarest").alias("place", "shingle")))
-
-    mixed = places.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high")
-    places = tables.keep(places.join(mixed, "shingle", "left_semi"))
-    main = places.groupBy("shingle", "group").agg(F.count("*").alias("n")).groupBy("shingle").agg(F.max_by("group", F.struct("n", "group")).alias("main"))
-    strays = places.join(main, "shingle").filter("group <> main").select("shingle", "main", *(F.col(c).alias(f"own_{c}") for c in ("id", "group", "size", "place")))
-    # Two strays meet once, a stray and a member of the main group once.
-    met = strays.join(places, "shingle").filter("own_group <> group and (group = main or own_id < id)")
-    after = F.least(F.col("size") - F.col("place"), F.col("own_size") - F.col("own_place")) - 1
-    sizes = F.col("size") + F.col("own_size")
-    met = met.select(F.least("id", "own_id").alias("a"), F.greatest("id", "own_id").alias("b"), sizes.alias("sizes"), after.alias("after"), F.least("place", "own_place").alias("before"))
-
-    def possible(most: Column) -> Column:
-        """Whether sets that share ``most`` shingles would be linked."""
-        return 100 * most >= MIN_SIMILARITY_PERCENT * (F.col("sizes") - most)
-
-    met = met.filter(possible(F.col("before") + 1 + F.col("after")))
-    pairs = met.groupBy("a", "b", "sizes").agg(F.count("*").alias("shared"), F.min("after").alias("after"))
-    pairs = pairs.filter(possible(F.col("shared") + F.col("after"))).select("a", "b").distinct()
+    rarest = tables.keep(_rarest_quarters(sets, _common_shingles(sets, unsettled.count())).join(unsettled, "id"))
+
+    places = rarest.select("id", "group", F.explode("rarest").alias("shingle"))
+    mixed = places.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n")).filter("low <> high")
+    places = places.join(mixed.select("shingle", F.ceil(F.col("n") / block_rows).alias("blocks")), "shingle")
+    # The documents of a common shingle are dealt into blocks, and each two blocks meet in a cell of their own.
+    places = places.withColumn("own", F.pmod(F.xxhash64("id"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cell = F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other")).alias("cell")
+    side = F.signum(F.col("own") - F.col("other")).cast("long").alias("side")
+    placed = places.select("id", cell, side).join(rarest.select("id", "group", "size", "buckets"), "id")
+    pairs = placed.repartition("cell").sortWithinPartitions("cell").mapInArrow(_compare_cells, "a long, b long").distinct()
     return _links(tables.keep(pairs), sets, tables)
 
 

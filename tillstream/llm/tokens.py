@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 
-KEPT_WORDS = 1 << 20
+KEPT_WORDS = 1 << 19
 ID_TYPE = np.dtype("<u4")
 PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
